@@ -227,3 +227,46 @@ def run_layout_by_key(spark, data_dir):
 def run_write_replace(spark, data_dir):
     work = new_work_dir(spark, "write_replace")
     return write_replace(read_table(spark, data_dir, "proceedings"), f"{work}/proceedings")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same queries in plain SQL over the raw tables (DuckDB dialect), used by the tests as
+# an independent statement of each result.
+
+_DECADE_SQL = ("(CASE WHEN regexp_full_match(year, '\\s*[+-]?[0-9]+\\s*') "
+               "THEN TRY_CAST(trim(year) AS BIGINT) - TRY_CAST(trim(year) AS BIGINT) % 10 END)")
+
+PROLIFIC_CONFERENCES_SQL = f"""
+WITH busy AS (
+  SELECT booktitle, {_DECADE_SQL} AS decade, count(*) AS papers
+  FROM inproceedings GROUP BY 1, 2)
+SELECT p.title FROM proceedings p JOIN busy b ON p.booktitle = b.booktitle
+WHERE p.year = '2018' AND b.decade IS NOT NULL AND b.papers >= 200"""
+
+DUAL_VENUE_AUTHORS_SQL = """
+SELECT author FROM inproceedings
+GROUP BY author
+HAVING count(*) FILTER (WHERE contains(lower(booktitle), 'sigmod')) >= 10
+   AND count(*) FILTER (WHERE contains(lower(booktitle), 'vldb')) >= 10"""
+
+PAPERS_PER_DECADE_SQL = f"""
+SELECT decade, count(*) AS total_publications
+FROM (SELECT {_DECADE_SQL} AS decade FROM inproceedings WHERE year BETWEEN '1970' AND '2019')
+WHERE decade IS NOT NULL GROUP BY decade ORDER BY decade"""
+
+TOP_KEYWORD_AUTHORS_SQL = """
+SELECT author, count(*) AS publication_count
+FROM (SELECT author, title FROM articles UNION ALL SELECT editor AS author, title FROM proceedings)
+WHERE contains(lower(title), 'data') AND author IS NOT NULL
+GROUP BY author ORDER BY publication_count DESC, author LIMIT 10"""
+
+TRIGRAM_INDEX_BUILD_SQL = """
+SELECT DISTINCT substring(lower(booktitle), i, 3) AS trigram, pub_key
+FROM inproceedings, range(1, length(lower(booktitle)) - 1) AS r(i)
+WHERE booktitle IS NOT NULL AND length(lower(booktitle)) >= 3"""
+
+TRIGRAM_SEARCH_SQL = "SELECT pub_key FROM inproceedings WHERE contains(lower(booktitle), 'vldb')"
+
+LAYOUT_BY_KEY_SQL = "SELECT * FROM inproceedings"
+
+WRITE_REPLACE_SQL = "SELECT * FROM proceedings"

@@ -443,3 +443,123 @@ def run_goalkeeper_captains(spark, data_dir):
 
 def run_first_half_substitutes(spark, data_dir):
     return first_half_substitutes(_tables(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same queries in plain SQL over the raw ``tournament_files`` table (DuckDB dialect),
+# used by the tests as an independent statement of each result.
+
+_TYPED_TABLE_SQL = """{name} AS (
+  WITH lines AS (
+    SELECT path, line_no,
+           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                          lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                    THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+    FROM tournament_files WHERE starts_with(path, '{name}/')
+  ),
+  hdr AS (SELECT path, list_transform(fields, lambda h: trim(h)) AS header FROM lines WHERE line_no = 1),
+  dat AS (SELECT path, list_transform(fields, lambda f: nullif(f, '')) AS fields FROM lines WHERE line_no > 1)
+  SELECT {columns}
+  FROM dat JOIN hdr USING (path)
+  WHERE list_bool_or(list_transform(fields, lambda f: f IS NOT NULL))
+)"""
+
+
+def _sql_column(table: str, column: str) -> str:
+    raw = f"(CASE WHEN list_position(header, '{column}') > 0 THEN fields[list_position(header, '{column}')] END)"
+    dtype = column_type(table, column)
+    if isinstance(dtype, T.StringType):
+        return f"{raw} AS {column}"
+    if isinstance(dtype, T.DateType):
+        return f"(CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE) END) AS {column}"
+    return (f"(CASE WHEN regexp_full_match({raw}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({raw}) AS BIGINT) END)"
+            f" AS {column}")
+
+
+def typed_tables_sql(tables: list[str], body: str) -> str:
+    """``body`` preceded by one typed CTE per tournament table it reads."""
+    ctes = [
+        _TYPED_TABLE_SQL.format(name=t, columns=", ".join(_sql_column(t, c) for c in TABLE_COLUMNS[t]))
+        for t in tables
+    ]
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+SCAN_CSV_TABLES_SQL = typed_tables_sql(["player_mast"], "SELECT * FROM player_mast")
+START_DATE_SQL = typed_tables_sql(["match_mast"], "SELECT min(play_date) AS tournament_start_date FROM match_mast")
+SHOOTOUT_ROWS_SQL = typed_tables_sql(
+    ["match_details"], "SELECT count(*) FILTER (WHERE decided_by = 'P') AS penalty_shootout_wins FROM match_details")
+NO_STOPPAGE_MATCHES_SQL = typed_tables_sql(
+    ["match_mast"], "SELECT match_no, play_date, goal_score FROM match_mast WHERE stop1_sec = 0")
+SUBSTITUTIONS_BY_PERIOD_SQL = typed_tables_sql(
+    ["player_in_out"],
+    "SELECT play_schedule, count(*) AS num_substitutions FROM player_in_out GROUP BY play_schedule "
+    "ORDER BY num_substitutions DESC")
+STOPPAGE_BOOKINGS_SQL = typed_tables_sql(
+    ["player_booked"], "SELECT count(*) FILTER (WHERE play_schedule = 'ST') AS stoppage_time_bookings FROM player_booked")
+ONE_GOAL_WINS_SQL = typed_tables_sql(["match_details", "match_mast"], """
+SELECT count(DISTINCT a.match_no) AS one_goal_wins
+FROM match_details a JOIN match_details b
+  ON a.match_no = b.match_no AND a.team_id <> b.team_id AND abs(a.goal_score - b.goal_score) = 1
+WHERE a.match_no IN (SELECT match_no FROM match_mast WHERE decided_by = 'N')""")
+SHOOTOUT_VENUES_SQL = typed_tables_sql(["match_mast", "soccer_venue"], """
+SELECT DISTINCT v.venue_name FROM match_mast m JOIN soccer_venue v ON m.venue_id = v.venue_id
+WHERE m.decided_by = 'P'""")
+TOP_PENALTY_COUNTRY_SQL = typed_tables_sql(["match_details", "soccer_country"], """
+SELECT c.country_name, sum(d.penalty_score)::BIGINT AS total_penalty_score
+FROM match_details d JOIN soccer_country c ON d.team_id = c.country_id
+GROUP BY c.country_name ORDER BY total_penalty_score DESC NULLS LAST, c.country_name LIMIT 1""")
+STAGE_GOALKEEPERS_SQL = typed_tables_sql(["match_details", "soccer_country", "player_mast"], """
+SELECT DISTINCT p.player_name AS group_stage_goal_keeper, p.jersey_no
+FROM match_details d JOIN player_mast p ON p.player_id = d.player_gk
+WHERE d.play_stage = 'G'
+  AND d.team_id IN (SELECT country_id FROM soccer_country WHERE country_name = 'Eskornland')""")
+CLUB_PLAYERS_SQL = typed_tables_sql(["player_mast", "playing_position", "soccer_country"], """
+SELECT p.*, pp.position_desc
+FROM player_mast p
+JOIN soccer_country c ON p.team_id = c.country_id AND c.country_name = 'Quinlunoststan'
+JOIN playing_position pp ON p.posi_to_play = pp.position_id
+WHERE p.playing_club = 'Ornfen FC'""")
+COUNTRY_GOALKEEPERS_SQL = typed_tables_sql(["match_details", "soccer_country", "player_mast"], """
+SELECT DISTINCT p.player_name, p.jersey_no, p.playing_club
+FROM match_details d JOIN player_mast p ON p.player_id = d.player_gk
+WHERE d.team_id IN (SELECT country_id FROM soccer_country WHERE country_name = 'Quinlunoststan')""")
+GOALS_BY_POSITION_SQL = typed_tables_sql(["goal_details", "soccer_country", "player_mast"], """
+SELECT c.country_name, p.posi_to_play, count(*) AS goals
+FROM goal_details g JOIN soccer_country c ON g.team_id = c.country_id JOIN player_mast p ON g.player_id = p.player_id
+GROUP BY c.country_name, p.posi_to_play ORDER BY c.country_name, p.posi_to_play""")
+DEFENDER_GOALS_SQL = typed_tables_sql(["goal_details", "player_mast", "playing_position"], """
+SELECT p.player_name, count(*) AS goals_count
+FROM goal_details g JOIN player_mast p ON g.player_id = p.player_id
+JOIN playing_position pp ON p.posi_to_play = pp.position_id
+WHERE pp.position_desc = 'Defenders' GROUP BY p.player_name ORDER BY goals_count DESC""")
+BOOKINGS_BY_REFEREE_SQL = typed_tables_sql(["player_booked", "match_mast", "referee_mast"], """
+SELECT r.referee_name, count(*) AS booking_counts
+FROM player_booked b JOIN match_mast m ON b.match_no = m.match_no JOIN referee_mast r ON m.referee_id = r.referee_id
+GROUP BY r.referee_name ORDER BY booking_counts DESC""")
+STRICTEST_REFEREES_SQL = typed_tables_sql(["player_booked", "match_mast", "referee_mast"], """
+SELECT referee_name, n AS total_bookings
+FROM (SELECT r.referee_name, count(*) AS n
+      FROM player_booked b JOIN match_mast m ON b.match_no = m.match_no
+      JOIN referee_mast r ON m.referee_id = r.referee_id
+      GROUP BY r.referee_name) counts
+WHERE n = (SELECT max(n) FROM (SELECT count(*) AS n
+                               FROM player_booked b JOIN match_mast m ON b.match_no = m.match_no
+                               JOIN referee_mast r ON m.referee_id = r.referee_id
+                               GROUP BY r.referee_name))""")
+REFEREE_VENUE_MATCHES_SQL = typed_tables_sql(["match_mast", "soccer_venue", "referee_mast"], """
+SELECT r.referee_name, v.venue_name, count(*) AS match_count
+FROM match_mast m JOIN soccer_venue v ON m.venue_id = v.venue_id JOIN referee_mast r ON m.referee_id = r.referee_id
+GROUP BY r.referee_name, v.venue_name ORDER BY match_count DESC""")
+TOP_ASSISTANT_COUNTRY_SQL = typed_tables_sql(["asst_referee_mast", "soccer_country"], """
+SELECT c.country_name, count(*) AS referees_count
+FROM asst_referee_mast a JOIN soccer_country c ON a.country_id = c.country_id
+GROUP BY c.country_name ORDER BY referees_count DESC, c.country_name LIMIT 1""")
+MAX_MATCH_BOOKINGS_SQL = typed_tables_sql(["player_booked"], """
+SELECT max(n) AS max_count FROM (SELECT match_no, count(*) AS n FROM player_booked GROUP BY match_no)""")
+GOALKEEPER_CAPTAINS_SQL = typed_tables_sql(["match_captain", "match_details"], """
+SELECT count(DISTINCT c.player_captain) AS goal_keeper_captains
+FROM match_captain c WHERE c.player_captain IN (SELECT player_gk FROM match_details)""")
+FIRST_HALF_SUBSTITUTES_SQL = typed_tables_sql(["player_in_out", "player_mast"], """
+SELECT p.player_name FROM player_in_out i JOIN player_mast p ON i.player_id = p.player_id
+WHERE i.in_out = 'I' AND i.play_schedule = 'NT' AND i.play_half = 1""")
