@@ -103,9 +103,17 @@ def accepted_rows(coerced: DataFrame) -> DataFrame:
 
 def ticket_sales_of(coerced: DataFrame) -> DataFrame:
     """What loading ``coerced`` into an empty ``ticket_sales`` table stores: the first
-    accepted line per ticket id in load order."""
-    firsts = first_per_key(accepted_rows(coerced).select(*LOAD_ORDER, *TICKET_FIELDS), ["ticket_id"], LOAD_ORDER)
-    return firsts.select(*TICKET_FIELDS)
+    accepted line per ticket id in load order.
+
+    Rejected lines are left out inside the aggregation (their candidate is NULL, which
+    ``min`` skips) rather than by a filter: a filter would be pushed below the parsing
+    projection and re-evaluate the line parsing once per referenced field.
+    """
+    acc = F.col("accepted")
+    packed = F.when(acc, F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(LOAD_ORDER)],
+                                  *[F.col(c) for c in TICKET_FIELDS]))
+    best = coerced.groupBy(F.when(acc, F.col("ticket_id")).alias("_key")).agg(F.min(packed).alias("_best"))
+    return best.where(F.col("_best").isNotNull()).select(*[F.col(f"_best.{c}").alias(c) for c in TICKET_FIELDS])
 
 
 def load_ticket_sales(coerced: DataFrame, table_path: str) -> tuple[int, DataFrame]:
@@ -164,7 +172,7 @@ def popular_events_text(popular: DataFrame) -> DataFrame:
 
 def ticket_key_conflicts(coerced: DataFrame) -> DataFrame:
     """Ticket ids whose accepted lines carry more than one distinct set of values."""
-    versions = accepted_rows(coerced).groupBy(*TICKET_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = coerced.groupBy(*TICKET_FIELDS).agg(F.count_if("accepted").alias("_n")).where(F.col("_n") > 0)
     return (
         versions.groupBy("ticket_id")
         .agg(F.sum("_n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"))

@@ -56,8 +56,11 @@ def results_status(docs: DataFrame) -> DataFrame:
 def result_elements(docs: DataFrame) -> DataFrame:
     """``(file_name, record_pos, record_json, is_object)`` for every element of every valid
     document's ``results`` list; ``record_json`` is the element's compact JSON text."""
-    valid = docs.where((F.col("status") == "ok") & F.col("results_text").startswith("["))
-    elems = valid.select("file_name", F.posexplode(F.from_json("results_text", "array<string>")).alias("record_pos", "record_json"))
+    # Documents without a results list explode to no rows; a filter here would be pushed
+    # below the document parse and parse every body a second time.
+    listed = F.when((F.col("status") == "ok") & F.col("results_text").startswith("["),
+                    F.from_json("results_text", "array<string>"))
+    elems = docs.select("file_name", F.posexplode(listed).alias("record_pos", "record_json"))
     return elems.select(
         "file_name", "record_pos", "record_json",
         F.coalesce(F.col("record_json").startswith("{"), F.lit(False)).alias("is_object"),
