@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENT_SCHEMA = "struct<results: string, _corrupt_record: string>"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# The body is parsed inside brackets, as a list: a valid document is then a list of exactly
+# one object, and trailing text or a second value after the object makes the parse fail
+# or the list longer, which a plain object parse would silently ignore.
+DOCUMENT_LIST_SCHEMA = "array<struct<results: string>>"
 
 
 def _object_text(body: Column) -> Column:
@@ -25,17 +27,19 @@ def _object_text(body: Column) -> Column:
 def parse_documents(files: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
     """One row per input row: ``(file_name, status, results_text)``.
 
-    ``status`` is ``ok`` when the body is one JSON value whose top level is an object, and
-    ``invalid`` otherwise (truncated text, a top-level array or scalar, trailing text after
-    the closing brace). ``results_text`` is the raw text of the top-level ``results`` value.
+    ``status`` is ``ok`` when the body, ignoring surrounding white space, is exactly one JSON
+    value whose top level is an object, and ``invalid`` otherwise (truncated text, a top-level
+    array or scalar, trailing text). ``results_text`` is the raw text of the top-level
+    ``results`` value. Each body is parsed once.
     """
-    doc = F.from_json(F.col(body_col), DOCUMENT_SCHEMA, _JSON_OPTIONS)
-    parsed = files.select(F.col(name_col).alias("file_name"), doc.alias("_doc"), _object_text(F.col(body_col)).alias("_obj"))
-    ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull() & F.col("_obj")
+    doc = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), DOCUMENT_LIST_SCHEMA)
+    parsed = files.select(F.col(name_col).alias("file_name"), doc.alias("_doc"),
+                          _object_text(F.col(body_col)).alias("_obj"))
+    ok = (F.size("_doc") == 1) & F.get(F.col("_doc"), 0).isNotNull() & F.col("_obj")
     return parsed.select(
         "file_name",
         F.when(ok, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
-        F.when(ok, F.col("_doc.results")).alias("results_text"),
+        F.when(ok, F.get(F.col("_doc"), 0).getField("results")).alias("results_text"),
     )
 
 
