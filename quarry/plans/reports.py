@@ -310,7 +310,13 @@ def run_scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_unwrap_results(spark, data_dir):
-    return _unwrap_results(_files(spark, data_dir))
+    """Records under ``results``; documents whose ``results`` is missing or not a list are
+    written as failures to the run's folder."""
+    files = _files(spark, data_dir)
+    docs = parse_documents(files)
+    results_status(docs).where(F.col("results_status") == "failed").write.parquet(
+        f"{new_work_dir(spark, 'unwrap_results')}/failed")
+    return _unwrap_results(files)
 
 
 def run_patient_table(spark, data_dir):
