@@ -37,13 +37,14 @@ from quarry.operators.nested import (
 from quarry.operators.profile import (
     column_type_report as _column_type_report,
     constant_paths,
+    path_constancy,
     drop_constant_columns as _drop_constant_columns,
     level_profile,
     missing_percentage as _missing_percentage,
     mixed_type_columns as _mixed_type_columns,
     typed_leaves,
 )
-from quarry.session import new_work_dir, read_table
+from quarry.session import new_work_dir, read_table, spread
 from quarry.sinks.tables import write_replace
 from quarry.sources.json_documents import (
     parse_documents,
@@ -133,12 +134,16 @@ def pack_openfda(entries: DataFrame, keys: list[str] | None = None) -> DataFrame
 
 def drug_table(records: DataFrame) -> DataFrame:
     """One row per drug entry: its flattened fields (nested names keep their dots), the
-    report id, then the packed ``openfda`` object."""
+    report id, then the packed ``openfda`` object.
+
+    One distinct over the entries' leaf paths gives both the field columns and the
+    ``openfda`` keys (its members appear as ``openfda.<key>`` paths).
+    """
     entries = drug_entries(records)
     leaves = json_leaves(entries, "entry", [*KEYS, "drug_pos"])
-    paths = sorted(r.path for r in leaves.select("path").distinct().collect()
-                   if r.path != "openfda" and not r.path.startswith("openfda."))
-    ks = openfda_keys(entries)
+    found = [r.path for r in leaves.select("path").distinct().collect()]
+    paths = sorted(p for p in found if p != "openfda" and not p.startswith("openfda."))
+    ks = sorted({p.split(".")[1] for p in found if p.startswith("openfda.")})
     openfda = F.try_variant_get("entry", "$.openfda", "variant")
     return entries.select(
         *KEYS, "drug_pos",
@@ -158,12 +163,16 @@ def record_leaves(records: DataFrame) -> DataFrame:
 
 def report_table(records: DataFrame) -> DataFrame:
     """Flattened records without ``patient.*`` fields and without columns constant over the
-    whole input; ``safetyreportid`` is always kept."""
+    whole input; ``safetyreportid`` is always kept.
+
+    One aggregation over the leaf rows gives, per path, whether it is constant; the kept
+    paths (a short list, bounded by the schema) are then read from each record directly,
+    so building the wide table needs no shuffle.
+    """
     leaves = record_leaves(records).where(~F.col("path").startswith("patient.") & (F.col("path") != "patient"))
     n = records.count()
-    constant = {r.column_name for r in constant_paths(leaves, n).collect()}
-    paths = sorted(r.path for r in leaves.select("path").distinct().collect())
-    keep = [p for p in paths if p == "safetyreportid" or p not in constant]
+    flags = path_constancy(leaves, n).collect()
+    keep = sorted(r.path for r in flags if r.path == "safetyreportid" or not r.constant)
     v = record_variants(records)
     return v.select(
         *KEYS,
@@ -280,7 +289,7 @@ def nested_etl(files: DataFrame, out_dir: str) -> DataFrame:
     failed.write.mode("overwrite").parquet(f"{out_dir}/documents_failed")
     staged_path = f"{out_dir}/_records"
     result_elements(docs).where("is_object").select(*KEYS, "record_json").write.mode("overwrite").parquet(staged_path)
-    records = spark.read.parquet(staged_path)
+    records = spread(spark.read.parquet(staged_path))
     tables = {
         "report": report_table(records),
         "patient": patient_table(records),

@@ -23,7 +23,7 @@ from quarry.functions.text import (
     yyyymmdd,
 )
 from quarry.operators.ranking import first_per_key, max_with_ties
-from quarry.session import new_work_dir, read_table
+from quarry.session import new_work_dir, read_table, spread
 from quarry.sinks.tables import ensure_table, insert_ignore
 from quarry.sources.csv_lines import scan_csv_positional as _scan_positional
 
@@ -194,7 +194,7 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
     coerced = coerce_rows(scan_csv_positional(feed))
     staged_path = f"{rejects_path}/_staged"
     coerced.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spread(spark.read.parquet(staged_path))
     raw_lines = feed.select("feed_file", "line_no", "line").dropDuplicates(["feed_file", "line_no"])
     rejected = staged.where(~F.col("accepted")).select("feed_file", "line_no", "reasons").join(
         raw_lines, ["feed_file", "line_no"], "left"

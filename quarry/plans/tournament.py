@@ -327,8 +327,9 @@ def table_names(files: DataFrame) -> DataFrame:
 def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
     """Write every CSV table of ``files`` as its own typed Parquet table under ``out_dir``.
 
-    Lines are parsed once into a staging table partitioned by table name; each typed table
-    is then read back from its own partition. Returns ``(table_name, rows)``.
+    Lines are parsed once into a staging table partitioned by table name; the rows per
+    table come from one aggregation over it, and each typed table is written from its own
+    partition. Returns ``(table_name, rows)``.
     """
     spark = files.sparkSession
     stage_dir = f"{out_dir}/_lines"
@@ -336,19 +337,17 @@ def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
         F.substring_index("path", "/", 1).alias("table_name"), "header", "fields"
     )
     staged.write.mode("overwrite").partitionBy("table_name").parquet(stage_dir)
-    names = [r.table_name for r in spark.read.parquet(stage_dir).select("table_name").distinct().collect()]
-    counts = []
-    for name in sorted(names):
-        part = spark.read.parquet(stage_dir).where(F.col("table_name") == name)
+    lines = spark.read.parquet(stage_dir)
+    counts = [(r.table_name, r["count"]) for r in lines.groupBy("table_name").count().collect()]
+    for name, _ in sorted(counts):
+        part = lines.where(F.col("table_name") == name)
         if name in TABLE_COLUMNS:
             cols = TABLE_COLUMNS[name]
         else:
             header = part.select("header").first()["header"]
             cols = [c for c in header if c]
         types = {c: column_type(name, c) for c in cols}
-        typed = part.select(*typed_columns("header", "fields", cols, types))
-        typed.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        counts.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
+        part.select(*typed_columns("header", "fields", cols, types)).write.mode("overwrite").parquet(f"{out_dir}/{name}")
     schema = "table_name string, rows bigint"
     return spark.createDataFrame(counts, schema)
 

@@ -13,9 +13,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that the scan splits into fewer partitions than there are cores.
+
+    A small table in one file with one row group is read by a single task, which would
+    leave every core but one idle during per-row parsing. Such inputs are redistributed
+    round-robin over all cores. Inputs already split at least that finely, which is every
+    large table, are returned unchanged, so no shuffle is added at scale. Filters and
+    column pruning applied later are still pushed below the redistribution to the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet table; projections and filters applied later reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one raw Parquet table, spread over all cores when it is small (see ``spread``).
+    Projections and filters applied later reach the scan."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def shared_dir(spark: SparkSession) -> str:
