@@ -129,23 +129,24 @@ def stoppage_bookings(t: Tables) -> DataFrame:
 
 
 def one_goal_wins(t: Tables) -> DataFrame:
-    """Matches decided in normal play whose two team rows differ by exactly one goal.
+    """Matches decided in normal play where two team rows with different teams differ by
+    exactly one goal.
 
-    The self-join pairs the two team rows of a match; matches are then semi-joined to the
-    normal-play matches so that duplicate match rows cannot multiply the count.
+    Team rows are first reduced to one row per (match, goal count) holding the smallest
+    and largest team with that count; a match qualifies when the rows for counts g and
+    g + 1 are not both the same single team. This is an equi-join of aggregated rows, so
+    repeated lines of a match never multiply into all pairs.
     """
-    md = t.match_details.select("match_no", "team_id", "goal_score").where(
-        F.col("goal_score").isNotNull() & F.col("match_no").isNotNull()
+    md = t.match_details.where(
+        F.col("goal_score").isNotNull() & F.col("match_no").isNotNull() & F.col("team_id").isNotNull()
     )
-    a, b = md.alias("a"), md.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.match_no") == F.col("b.match_no"))
-        & ~F.col("a.team_id").eqNullSafe(F.col("b.team_id"))
-        & F.col("a.team_id").isNotNull()
-        & F.col("b.team_id").isNotNull()
-        & (F.abs(F.col("a.goal_score") - F.col("b.goal_score")) == 1),
-    ).select(F.col("a.match_no").alias("match_no"))
+    per_score = md.groupBy("match_no", "goal_score").agg(F.min("team_id").alias("lo"), F.max("team_id").alias("hi"))
+    a = per_score.select("match_no", (F.col("goal_score") + 1).alias("_g"), F.col("lo").alias("a_lo"),
+                         F.col("hi").alias("a_hi"))
+    b = per_score.select("match_no", F.col("goal_score").alias("_g"), F.col("lo").alias("b_lo"),
+                         F.col("hi").alias("b_hi"))
+    same_single_team = (F.col("a_lo") == F.col("a_hi")) & (F.col("b_lo") == F.col("b_hi")) & (F.col("a_lo") == F.col("b_lo"))
+    pairs = a.join(b, ["match_no", "_g"]).where(~same_single_team).select("match_no")
     normal = t.match_mast.where(F.col("decided_by") == "N").select("match_no")
     return (
         pairs.join(normal, "match_no", "left_semi")
