@@ -180,6 +180,14 @@ def ticket_key_conflicts(coerced: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_reason(coerced: DataFrame) -> DataFrame:
+    """Rejected ticket lines per feed file and reason, most frequent first; a line with
+    several failed fields counts once under each."""
+    rej = coerced.select("feed_file", F.explode(F.when(~F.col("accepted"), F.col("reasons"))).alias("reason"))
+    return (rej.groupBy("feed_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+            .orderBy("feed_file", F.desc("lines"), "reason"))
+
+
 def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
                as_of: dt.datetime = DEFAULT_AS_OF) -> dict:
     """The whole ticket job.
@@ -264,6 +272,10 @@ def run_ticket_key_conflicts(spark, data_dir):
     return ticket_key_conflicts(coerce_rows(scan_csv_positional(_feed(spark, data_dir))))
 
 
+def run_ticket_rejects_by_reason(spark, data_dir):
+    return rejects_by_reason(coerce_rows(scan_csv_positional(_feed(spark, data_dir))))
+
+
 def run_ticket_etl(spark, data_dir):
     work = new_work_dir(spark, "ticket_etl")
     out = ticket_etl(_feed(spark, data_dir), f"{work}/ticket_sales", f"{work}/quarantine")

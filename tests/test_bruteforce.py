@@ -139,6 +139,10 @@ def test_ticket_rules(spark, sf001, raw):
     want = sorted((k, sum(c.values()), len(c)) for k, c in versions.items() if len(c) > 1)
     assert sorted(tuple(r) for r in tickets.run_ticket_key_conflicts(spark, sf001).collect()) == want
 
+    reasons = Counter((f, why) for f, _, ok, whys, _ in coerced if not ok for why in whys)
+    got = {(r.feed_file, r.reason): r.lines for r in tickets.run_ticket_rejects_by_reason(spark, sf001).collect()}
+    assert got == dict(reasons)
+
     audit = {r.stage: r.rows for r in tickets.run_load_audit(spark, sf001).collect()}
     rejected = sum(1 for c in coerced if not c[2])
     assert audit == {"read": len(coerced), "rejected": rejected, "written": len(sales),
@@ -207,6 +211,10 @@ def test_market_rules(spark, sf001, raw):
         assert (r.accepted, list(r.reasons)) == (ok, why), key
         if ok:
             assert tuple(r[k] for k in market.FIELDS) == vals, key
+    reasons = Counter((dt.date.fromisoformat(k[0][:10]), k[0].rsplit(".", 1)[1], why)
+                      for k, (ok, whys, _) in split.items() if not ok for why in whys)
+    got = {(r.feed_date, r.format, r.reason): r.lines for r in market.run_market_reject_reasons(spark, sf001).collect()}
+    assert got == dict(reasons)
     store = {}
     for key in sorted(split, key=lambda k: (k[0].encode(), k[1])):
         ok, _, vals = split[key]
