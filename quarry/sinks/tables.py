@@ -29,6 +29,23 @@ def write_replace(df: DataFrame, path: str, column_types: dict[str, str] | None
     return df.sparkSession.read.parquet(path)
 
 
+def write_replace_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                       column_types: dict[str, str] | None = None) -> DataFrame:
+    """Replace a relational table with ``df``'s schema and rows through JDBC.
+
+    The table is dropped and created again from the DataFrame's schema; ``column_types``
+    gives database types for named columns (``createTableColumnTypes``). List and map
+    columns must be serialised to text first, as most databases have no such types.
+    Returns the table read back.
+    """
+    props = dict(properties or {})
+    writer = df.write.mode("overwrite")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", ", ".join(f"{c} {t}" for c, t in column_types.items()))
+    writer.jdbc(url, table, properties=props)
+    return df.sparkSession.read.jdbc(url, table, properties=props)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty table with ``schema`` unless one exists; stored rows are kept.
 
