@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strict_integer
 from quarry.operators.sketch import approx_top_counts
-from quarry.operators.trigram import trigram_candidates, trigram_index
+from quarry.operators.trigram import input_fingerprint, trigram_candidates, trigram_index
 from quarry.session import new_work_dir, read_table, shared_dir
-from quarry.sinks.tables import write_layout_by_key, write_replace
+from quarry.sinks.tables import layout_table, write_layout_by_key, write_replace
 
 
 def decade(year: Column) -> Column:
@@ -217,6 +217,26 @@ def run_top_keyword_authors_indexed(spark, data_dir):
     return top_keyword_authors_indexed(arts, ai, procs, pi)
 
 
+def _year_layout(df: DataFrame) -> DataFrame:
+    fp = input_fingerprint(df)
+    if fp == "empty":
+        return df
+    return layout_table(df, "year", f"{shared_dir(df.sparkSession)}/layout-tables", fp)
+
+
+def run_prolific_conferences_on_layout(spark, data_dir):
+    """``prolific_conferences`` with proceedings read from their copy laid out by year, so
+    the ``year = '2018'`` filter skips row groups by their statistics."""
+    return prolific_conferences(read_table(spark, data_dir, "inproceedings"),
+                                _year_layout(read_table(spark, data_dir, "proceedings")))
+
+
+def run_papers_per_decade_on_layout(spark, data_dir):
+    """``papers_per_decade`` over the papers' copy laid out by year; the text range filter
+    skips row groups wholly outside it (most rows match, so little is skipped)."""
+    return papers_per_decade(_year_layout(read_table(spark, data_dir, "inproceedings")))
+
+
 def run_layout_by_key(spark, data_dir):
     work = new_work_dir(spark, "layout_by_key")
     return write_layout_by_key(read_table(spark, data_dir, "inproceedings"), f"{work}/inproceedings", "year")

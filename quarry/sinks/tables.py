@@ -79,6 +79,21 @@ def insert_ignore(
     return int(written), spark.read.schema(schema).parquet(path)
 
 
+def layout_table(df: DataFrame, key: str, location_root: str, fingerprint: str) -> DataFrame:
+    """A copy of ``df`` laid out by ``key`` (see ``write_layout_by_key``), built once per
+    version of the input and reused from the session catalog afterwards.
+
+    ``fingerprint`` identifies the input version (for example the digest of its files);
+    the table is registered only after a successful write.
+    """
+    spark = df.sparkSession
+    name = "layout_" + "".join(ch if ch.isalnum() else "_" for ch in f"{key}_{fingerprint}")
+    if not spark.catalog.tableExists(name):
+        (df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite")
+         .option("path", f"{location_root.rstrip('/')}/{name}").saveAsTable(name))
+    return spark.table(name)
+
+
 def write_layout_by_key(df: DataFrame, path: str, key: str) -> DataFrame:
     """Rewrite ``df`` range-partitioned and sorted by ``key`` so filters on it skip data.
 
