@@ -156,25 +156,25 @@ def top_keyword_authors_indexed(articles: DataFrame, article_index: DataFrame, p
 
 
 def run_prolific_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prolific_conferences(read_table(spark, data_dir, "inproceedings"),
-                                read_table(spark, data_dir, "proceedings"))
+    return prolific_conferences(read_table(spark, data_dir, "inproceedings", parse_heavy=False),
+                                read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
 
 def run_dual_venue_authors(spark, data_dir):
-    return dual_venue_authors(read_table(spark, data_dir, "inproceedings"))
+    return dual_venue_authors(read_table(spark, data_dir, "inproceedings", parse_heavy=False))
 
 
 def run_papers_per_decade(spark, data_dir):
-    return papers_per_decade(read_table(spark, data_dir, "inproceedings"))
+    return papers_per_decade(read_table(spark, data_dir, "inproceedings", parse_heavy=False))
 
 
 def run_top_keyword_authors(spark, data_dir):
-    return top_keyword_authors(read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "proceedings"))
+    return top_keyword_authors(read_table(spark, data_dir, "articles", parse_heavy=False), read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
 
 def run_approx_top_keyword_authors(spark, data_dir):
-    return approx_top_keyword_authors(read_table(spark, data_dir, "articles"),
-                                      read_table(spark, data_dir, "proceedings"))
+    return approx_top_keyword_authors(read_table(spark, data_dir, "articles", parse_heavy=False),
+                                      read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
 
 def build_index_timed(df: DataFrame, key: str, text: str) -> tuple[DataFrame, float]:
@@ -186,18 +186,18 @@ def build_index_timed(df: DataFrame, key: str, text: str) -> tuple[DataFrame, fl
 
 
 def run_trigram_index_build(spark, data_dir):
-    index, _ = build_index_timed(read_table(spark, data_dir, "inproceedings"), "pub_key", "booktitle")
+    index, _ = build_index_timed(read_table(spark, data_dir, "inproceedings", parse_heavy=False), "pub_key", "booktitle")
     return index
 
 
 def run_trigram_search(spark, data_dir, needle: str = "VLDB"):
-    papers = read_table(spark, data_dir, "inproceedings")
+    papers = read_table(spark, data_dir, "inproceedings", parse_heavy=False)
     index, _ = build_index_timed(papers, "pub_key", "booktitle")
     return trigram_search(papers, index, needle).select("pub_key")
 
 
 def run_dual_venue_authors_indexed(spark, data_dir):
-    papers = read_table(spark, data_dir, "inproceedings")
+    papers = read_table(spark, data_dir, "inproceedings", parse_heavy=False)
     work = new_work_dir(spark, "dual_venue_authors_indexed")
     index, seconds = build_index_timed(papers, "pub_key", "booktitle")
     spark.createDataFrame([("booktitle", seconds)], "index string, build_seconds double").write.parquet(
@@ -207,8 +207,8 @@ def run_dual_venue_authors_indexed(spark, data_dir):
 
 
 def run_top_keyword_authors_indexed(spark, data_dir):
-    arts = read_table(spark, data_dir, "articles")
-    procs = read_table(spark, data_dir, "proceedings")
+    arts = read_table(spark, data_dir, "articles", parse_heavy=False)
+    procs = read_table(spark, data_dir, "proceedings", parse_heavy=False)
     work = new_work_dir(spark, "top_keyword_authors_indexed")
     ai, t1 = build_index_timed(arts, "pub_key", "title")
     pi, t2 = build_index_timed(procs, "pub_key", "title")
@@ -227,24 +227,24 @@ def _year_layout(df: DataFrame) -> DataFrame:
 def run_prolific_conferences_on_layout(spark, data_dir):
     """``prolific_conferences`` with proceedings read from their copy laid out by year, so
     the ``year = '2018'`` filter skips row groups by their statistics."""
-    return prolific_conferences(read_table(spark, data_dir, "inproceedings"),
-                                _year_layout(read_table(spark, data_dir, "proceedings")))
+    return prolific_conferences(read_table(spark, data_dir, "inproceedings", parse_heavy=False),
+                                _year_layout(read_table(spark, data_dir, "proceedings", parse_heavy=False)))
 
 
 def run_papers_per_decade_on_layout(spark, data_dir):
     """``papers_per_decade`` over the papers' copy laid out by year; the text range filter
     skips row groups wholly outside it (most rows match, so little is skipped)."""
-    return papers_per_decade(_year_layout(read_table(spark, data_dir, "inproceedings")))
+    return papers_per_decade(_year_layout(read_table(spark, data_dir, "inproceedings", parse_heavy=False)))
 
 
 def run_layout_by_key(spark, data_dir):
     work = new_work_dir(spark, "layout_by_key")
-    return write_layout_by_key(read_table(spark, data_dir, "inproceedings"), f"{work}/inproceedings", "year")
+    return write_layout_by_key(read_table(spark, data_dir, "inproceedings", parse_heavy=False), f"{work}/inproceedings", "year")
 
 
 def run_write_replace(spark, data_dir):
     work = new_work_dir(spark, "write_replace")
-    return write_replace(read_table(spark, data_dir, "proceedings"), f"{work}/proceedings")
+    return write_replace(read_table(spark, data_dir, "proceedings", parse_heavy=False), f"{work}/proceedings")
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -28,10 +28,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet table, spread over all cores when it is small (see ``spread``).
+def read_table(spark: SparkSession, data_dir: str, name: str, parse_heavy: bool = True) -> DataFrame:
+    """Read one raw Parquet table. Tables whose rows are parsed further (raw lines and
+    documents) are spread over all cores when small (see ``spread``); tables queried by
+    plain filters and aggregates (``parse_heavy=False``) are read as they are split.
     Projections and filters applied later reach the scan."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if parse_heavy else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -270,3 +270,102 @@ def test_report_rules(spark, sf001, raw):
     assert got == patients
     got = {(r.file_name, r.record_pos, r.reaction_pos): tuple(r)[3:] for r in reports.run_reaction_table(spark, sf001).collect()}
     assert got == reactions
+
+
+# ----------------------------------------------------------------------------- report profiles
+
+
+def py_records(rows):
+    out = []
+    for row in rows:
+        try:
+            doc = json.loads(row["body"])
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("results"), list):
+            out.extend(((row["file_name"], pos), rec) for pos, rec in enumerate(doc["results"]) if isinstance(rec, dict))
+    return out
+
+
+def py_flatten(obj, prefix=""):
+    for k, v in obj.items():
+        path = f"{prefix}.{k}" if prefix else k
+        if isinstance(v, dict):
+            yield from py_flatten(v, path)
+        else:
+            yield path, v
+
+
+def py_type(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array"
+
+
+def py_verdicts(flat_rows):
+    types = defaultdict(set)
+    for flat in flat_rows:
+        for p, v in flat.items():
+            types[p]
+            if py_type(v):
+                types[p].add(py_type(v))
+    return {p: ("all_null" if not t else "mixed" if len(t) > 1 else next(iter(t))) for p, t in types.items()}
+
+
+def as_list(v):
+    return [v] if isinstance(v, dict) else (v if isinstance(v, list) else [])
+
+
+def test_report_profiles(spark, sf001, raw):
+    recs = py_records(raw("report_files"))
+    flats = [dict(py_flatten(r)) for _, r in recs]
+
+    counts = Counter((p, py_type(v)) for f in flats for p, v in f.items() if py_type(v))
+    kinds = Counter(p for p, _ in counts)
+    want = {(p, t): n for (p, t), n in counts.items() if kinds[p] > 1}
+    got = {(r.column_name, r.value_type): r.n for r in reports.run_mixed_type_columns(spark, sf001).collect()}
+    assert got == want
+
+    verdicts = py_verdicts(flats)
+    got = {r.column_name: r.verdict for r in reports.run_column_type_report(spark, sf001).collect()}
+    assert got == verdicts
+
+    const = set()
+    for p in verdicts:
+        vals = [f.get(p) for f in flats]
+        if any(isinstance(v, list) for v in vals):
+            continue
+        keys = {(py_type(v) if py_type(v) != "boolean" else "b", v) for v in vals}
+        if len(keys) == 1:
+            const.add(p)
+    got = {r.column_name for r in reports.run_constant_columns(spark, sf001).collect()}
+    assert got == const
+
+    drugs = [(key, i, e) for key, r in recs for i, e in enumerate(as_list((r.get("patient") or {}).get("drug")))]
+    reacts = [e for _, r in recs for e in as_list((r.get("patient") or {}).get("reaction"))]
+    keys = sorted({k for _, _, e in drugs if isinstance(e, dict) and isinstance(e.get("openfda"), dict)
+                   for k in e["openfda"]})
+    want = {}
+    for (f, pos), i, e in drugs:
+        ofda = e.get("openfda") if isinstance(e, dict) and isinstance(e.get("openfda"), dict) else {}
+        want[(f, pos, i)] = json.dumps({k: ofda.get(k) for k in keys}, separators=(",", ":"), ensure_ascii=False)
+    got = {(r.file_name, r.record_pos, r.drug_pos): r.openfda for r in reports.run_pack_json(spark, sf001).collect()}
+    assert got == want
+
+    profile = {(r.level, r.column_name): (r.percent_missing, r.verdict)
+               for r in reports.run_nested_profile(spark, sf001).collect()}
+    want = {}
+    for level, elems in [("report", [r for _, r in recs]), ("drug", [e for _, _, e in drugs]), ("reaction", reacts)]:
+        flat = [dict(py_flatten(e)) if isinstance(e, dict) else {} for e in elems]
+        for p, verdict in py_verdicts(flat).items():
+            missing = sum(1 for f in flat if f.get(p) is None)
+            want[(level, p)] = (100.0 * missing / len(flat), verdict)
+    assert profile.keys() == want.keys()
+    for k, (pct, verdict) in want.items():
+        assert profile[k][1] == verdict and abs(profile[k][0] - pct) < 1e-9, k
