@@ -369,3 +369,122 @@ def test_report_profiles(spark, sf001, raw):
     assert profile.keys() == want.keys()
     for k, (pct, verdict) in want.items():
         assert profile[k][1] == verdict and abs(profile[k][0] - pct) < 1e-9, k
+
+
+# ----------------------------------------------------------------------------- acquisition and the rest
+
+
+def test_acquisition_rules(spark, sf001, raw):
+    import io
+    import zipfile
+
+    from quarry.plans import acquisition
+
+    urls = set()
+    for row in raw("manifest_docs"):
+        try:
+            doc = json.loads(row["body"])
+        except ValueError:
+            continue
+        parts = (((doc.get("results") or {}).get("drug") or {}).get("event") or {}).get("partitions") or []
+        urls |= {p["file"] for p in parts if isinstance(p, dict) and p.get("file") is not None}
+    work = {u: (u.rsplit("/", 1)[-1], u.rsplit("/", 1)[-1].replace(".zip", "")) for u in urls}
+    got = {r.url: (r.zip_name, r.json_name) for r in acquisition.run_manifest_worklist(spark, sf001).collect()}
+    assert got == work
+    done = {r["url"] for r in raw("extract_log") if r["status"] == "ok"}
+    got = {r.url for r in acquisition.run_pending_partitions(spark, sf001).collect()}
+    assert got == set(work) - done
+
+    latest = {}
+    for r in raw("archive_blobs"):
+        cur = latest.get(r["url"])
+        if cur is None or (r["fetched_at"], [-b for b in r["content"]]) > (cur["fetched_at"], [-b for b in cur["content"]]):
+            latest[r["url"]] = r
+    members = {}
+    for url, r in latest.items():
+        try:
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                members[url] = {i.filename: zf.read(i).decode("utf-8") for i in zf.infolist() if not i.is_dir()}
+        except Exception:
+            members[url] = None
+    got = defaultdict(dict)
+    errors = set()
+    for r in acquisition.run_scan_zip_members(spark, sf001).collect():
+        if r.error is None:
+            got[r.url][r.member_name] = r.content
+        else:
+            errors.add(r.url)
+    assert errors == {u for u, m in members.items() if m is None}
+    assert dict(got) == {u: m for u, m in members.items() if m}
+
+    status = {r.url: (r.status, r.n_members) for r in acquisition.run_archive_ingest(spark, sf001).collect()}
+    for u in work:
+        if u in done:
+            assert status[u] == ("done_before", None)
+        elif members.get(u):
+            assert status[u] == ("extracted", len(members[u]))
+        else:
+            assert status[u] == ("failed", None)
+
+
+def test_market_derived(spark, sf001, raw):
+    split = py_split(raw("market_feed"))
+    store = {}
+    for key in sorted(split, key=lambda k: (k[0].encode(), k[1])):
+        ok, _, vals = split[key]
+        if ok and vals[2] in ("T", "Q") and vals[0] not in store:
+            store[vals[0]] = (dt.date.fromisoformat(key[0][:10]), vals)
+    late = {rid: (fd, v[1].date(), (fd - v[1].date()).days) for rid, (fd, v) in store.items() if v[1].date() < fd}
+    got = {r.record_id: (r.feed_date, r.event_date, r.days_late) for r in market.run_market_late_records(spark, sf001).collect()}
+    assert got == late
+
+    lines = defaultdict(list)
+    for key, (ok, _, vals) in split.items():
+        if ok:
+            lines[vals[0]].append((key[0][:10], vals[1:]))
+    want = {rid: (len(v), len({x[1] for x in v}), len({x[0] for x in v})) for rid, v in lines.items() if len(v) > 1}
+    got = {r.record_id: (r.n_lines, r.n_versions, r.n_days) for r in market.run_market_duplicate_records(spark, sf001).collect()}
+    assert got == want
+
+    acct = defaultdict(lambda: [0, 0, 0, 0, 0])
+    seen = set()
+    for key in sorted(split, key=lambda k: (k[0].encode(), k[1])):
+        ok, _, vals = split[key]
+        a = acct[dt.date.fromisoformat(key[0][:10])]
+        a[0] += 1
+        if not ok:
+            a[1] += 1
+        elif vals[2] not in ("T", "Q"):
+            a[2] += 1
+        elif vals[0] in seen:
+            a[3] += 1
+        else:
+            seen.add(vals[0])
+            a[4] += 1
+    got = {r.feed_date: [r.lines, r.rejected, r.wrong_type, r.duplicate, r.stored]
+           for r in market.run_market_feed_ingest(spark, sf001).collect()}
+    assert got == dict(acct)
+
+
+def test_tournament_load_counts(spark, sf001, raw):
+    from quarry.plans import tournament
+
+    counts = Counter()
+    for r in raw("tournament_files"):
+        if r["line_no"] > 1 and any(f != "" for f in next(csv.reader([r["line"]]))):
+            counts[r["path"].split("/", 1)[0]] += 1
+    got = {r.table_name: r.rows for r in tournament.run_tournament_load(spark, sf001).collect()}
+    assert got == {k: v for k, v in counts.items()}
+
+
+def test_report_keys(spark, sf001, raw):
+    recs = py_records(raw("report_files"))
+    ids = defaultdict(list)
+    for (f, _), r in recs:
+        if r.get("safetyreportid") is not None:
+            ids[str(r["safetyreportid"])].append(f)
+    want = {k: (len(v), len(set(v))) for k, v in ids.items() if len(v) > 1}
+    got = {r.safetyreportid: (r.n_records, r.n_files) for r in reports.run_report_id_duplicates(spark, sf001).collect()}
+    assert got == want
+    first = sorted(k for k, _ in recs)[:5]
+    assert [(r.file_name, r.record_pos) for r in reports.run_preview_records(spark, sf001).collect()] == first
