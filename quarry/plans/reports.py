@@ -19,7 +19,7 @@ another; values are kept as text, numbers as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.nested import (
@@ -298,8 +298,10 @@ def nested_etl(files: DataFrame, out_dir: str) -> DataFrame:
     }
     counts = []
     for name, df in tables.items():
-        written = write_replace(df, f"{out_dir}/{name}")
-        counts.append((name, written.count()))
+        # The rows written are counted while writing, in the write's own final stage.
+        obs = Observation(f"rows_{name}")
+        write_replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+        counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
