@@ -22,7 +22,7 @@ from quarry.functions.text import (
     unicode_strip,
     yyyymmdd,
 )
-from quarry.operators.ranking import first_per_key, max_with_ties
+from quarry.operators.ranking import max_with_ties
 from quarry.session import new_work_dir, read_table, spread
 from quarry.sinks.tables import ensure_table, insert_ignore
 from quarry.sources.csv_lines import scan_csv_positional as _scan_positional
