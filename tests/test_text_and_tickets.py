@@ -130,3 +130,22 @@ def test_key_conflicts(spark):
     coerced = tickets.coerce_rows(tickets.scan_csv_positional(feed(spark, LINES)))
     got = [tuple(r) for r in tickets.ticket_key_conflicts(coerced).collect()]
     assert got == [(1, 2, 2)]
+
+
+def test_ticket_etl_rerun_is_idempotent(spark, scratch):
+    lines = feed(spark, LINES)
+    as_of = dt.datetime(2026, 4, 15, 12, 0, 0)
+    first = tickets.ticket_etl(lines, f"{scratch}/sales", f"{scratch}/q1", as_of)
+    rows1 = [tuple(r) for r in first["popular"].collect()]
+    audit1 = {r.stage: r.rows for r in first["audit"].collect()}
+    second = tickets.ticket_etl(lines, f"{scratch}/sales", f"{scratch}/q2", as_of)
+    rows2 = [tuple(r) for r in second["popular"].collect()]
+    audit2 = {r.stage: r.rows for r in second["audit"].collect()}
+    assert first["error"] is None and rows1 == rows2 == [("Fair, Big", 3)]
+    assert audit1["written"] == 3 and audit2["written"] == 0
+    assert audit2["duplicate"] == audit1["duplicate"] + audit1["written"]
+    assert spark.read.parquet(f"{scratch}/sales").count() == 3
+    rejected = spark.read.parquet(f"{scratch}/q1/rejected")
+    assert rejected.count() == 3 and set(rejected.columns) >= {"line", "reasons"}
+    report = first["report"].first().report
+    assert report == "Here are the most popular tickets in the past month:\n- Fair, Big"
