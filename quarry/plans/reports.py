@@ -181,14 +181,17 @@ def report_table(records: DataFrame) -> DataFrame:
 
 
 def mixed_type_columns(records: DataFrame) -> DataFrame:
+    """Record fields whose non-null values come in two or more JSON types, with counts."""
     return _mixed_type_columns(record_leaves(records))
 
 
 def column_type_report(records: DataFrame) -> DataFrame:
+    """A type verdict for every record field: all_null, mixed, or its one JSON type."""
     return _column_type_report(record_leaves(records))
 
 
 def constant_columns(records: DataFrame) -> DataFrame:
+    """Record fields holding one value in every record, null counting as a value."""
     n = records.count()
     if n == 0:
         return records.sparkSession.createDataFrame([], "column_name string")
