@@ -5,10 +5,11 @@ of the raw table) and keeps its progress in a checkpoint folder, so a stopped st
 restarts where it left off. Files are taken in arrival (modification time) order.
 
 * Stateless validation (``market_split_stream``) writes to the exactly-once file sink.
-* Keyed loads (tickets, market store) use ``foreachBatch``: within a micro-batch the first
-  row per key is chosen by source order, and an anti-join against the stored table stands
-  for "already stored". The table itself is the state, so a replayed batch adds nothing and
-  no separate state store grows with the key space.
+* The ticket load uses ``foreachBatch``: within a micro-batch the first row per key is
+  chosen by source order, and an anti-join against the stored table stands for "already
+  stored", so a replayed batch adds nothing.
+* The market store keeps one entry per record id in the streaming state store, so a
+  micro-batch costs in proportion to its own lines however large the store grows.
 * The report stream appends per-batch outputs with dynamic partition overwrite on a
   ``batch_id`` partition, so replaying a batch rewrites exactly its own rows.
 """
@@ -99,28 +100,77 @@ def read_market_split(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(market.SPLIT_SCHEMA).parquet(out_dir).select(*market.SPLIT_COLUMNS)
 
 
+class StreamGroup:
+    """Streaming queries started together and awaited or stopped together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def market_store_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        max_files: int = 1, until_done: bool = True) -> StreamingQuery:
+                        max_files: int = 1, until_done: bool = True) -> StreamGroup:
     """Maintain the trade and quote store from the live feed.
 
-    Unknown record types go to ``out_dir/rejected_type``. A record is stored once, from its
-    first occurrence; re-sent copies arriving in a later day's files are recognised by the
-    anti-join against the store, however late they come.
+    Two queries over the same files. One writes accepted lines of unknown record types to
+    ``out_dir/rejected_type`` (file sink). The other keeps, in the streaming state store, one
+    entry per record id: its first and its latest occurrence by (feed file, line). With one
+    feed file per micro-batch, a record is new exactly when its first and latest occurrence
+    lie in the same file, the one just read; only those rows are appended to the store. A
+    copy re-sent days later finds its id in the state, so each micro-batch costs in
+    proportion to its own lines, not to the size of the store.
+
+    Store rows are written under ``feed_date / record_type / batch_id`` with dynamic
+    overwrite, so a replayed micro-batch rewrites its own rows and nothing else.
+    ``max_files`` is accepted for symmetry with the other streams; one file per
+    micro-batch is what makes "first occurrence" exact, so it is always 1 here.
     """
+    src = _source(spark, landing_dir, LINES_SCHEMA, 1)
+    split = market.split_feeds(src)
+    good = F.col("accepted") & F.col("record_type").isin(*market.RECORD_TYPES)
+    wrong = F.col("accepted") & ~F.col("record_type").isin(*market.RECORD_TYPES)
+
+    # Exploding a conditional array keeps the choice in the projection, where the line is
+    # parsed once; a filter would be pushed below it and parse again.
+    rejects = split.select(F.explode(F.when(wrong, F.array(F.struct("feed_file", "line_no", "line")))).alias("r")).select("r.*")
+    reject_query = _run(
+        rejects.writeStream.format("parquet").option("path", f"{out_dir}/rejected_type"),
+        f"{checkpoint_dir}/rejected_type", until_done,
+    )
+
+    occurrence = F.struct("feed_file", "line_no", "event_time", "record_type", "symbol", "price")
+    firsts = split.groupBy(F.when(good, F.col("record_id")).alias("record_id")).agg(
+        F.min(F.when(good, occurrence)).alias("first"),
+        F.max(F.when(good, F.struct("feed_file", "line_no"))).alias("latest"),
+    )
     store = f"{out_dir}/store"
-    spark.createDataFrame([], market.STORE_SCHEMA).write.mode("ignore").partitionBy(
-        "feed_date", "record_type").parquet(store)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        split = _write_batch(market.split_feeds(batch), f"{out_dir}/_split", batch_id)
-        rows, wrong = market.end_of_day_rows(split)
-        _write_batch(wrong, f"{out_dir}/rejected_type", batch_id)
-        stored = market.read_store(spark, store).select("record_id")
-        fresh = rows.join(stored, "record_id", "left_anti")
-        market.write_store(fresh, store, mode="append")
 
-    src = _source(spark, landing_dir, LINES_SCHEMA, max_files)
-    return _run(src.writeStream.foreachBatch(load), checkpoint_dir, until_done)
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first").isNotNull() & (F.col("first.feed_file") == F.col("latest.feed_file")))
+        rows = new.select(
+            "record_id", F.col("first.event_time").alias("event_time"), F.col("first.symbol").alias("symbol"),
+            F.col("first.price").alias("price"), market.feed_date(F.col("first.feed_file")).alias("feed_date"),
+            F.col("first.record_type").alias("record_type"), F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("feed_date", "record_type", "batch_id").parquet(store))
+
+    store_query = _run(firsts.writeStream.outputMode("update").foreachBatch(store_new),
+                       f"{checkpoint_dir}/store", until_done)
+    return StreamGroup([reject_query, store_query])
+
+
+def read_market_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The store kept by ``market_store_stream``, in the end-of-day store's columns."""
+    return (spark.read.schema(market.STORE_SCHEMA).option("basePath", f"{out_dir}/store")
+            .parquet(f"{out_dir}/store").select(*market.STORE_COLUMNS))
 
 
 # --------------------------------------------------------------------------- reports

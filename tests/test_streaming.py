@@ -62,7 +62,8 @@ def test_market_streams_match_batch(spark, scratch):
     land(landing, "b", M2, COLS, 1)
     loads.market_store_stream(spark, landing, f"{scratch}/store", f"{scratch}/ck1").awaitTermination()
     loads.market_split_stream(spark, landing, f"{scratch}/split", f"{scratch}/ck2").awaitTermination()
-    store = sorted(tuple(r) for r in market.read_store(spark, f"{scratch}/store/store").collect())
+    loads.market_store_stream(spark, landing, f"{scratch}/store", f"{scratch}/ck1").awaitTermination()
+    store = sorted(tuple(r) for r in loads.read_market_store(spark, f"{scratch}/store").collect())
     batch = spark.createDataFrame(M1 + M2, "feed_file string, line_no int, line string")
     rows, _ = market.end_of_day_rows(market.split_feeds(batch))
     assert store == sorted(tuple(r) for r in rows.select(*market.STORE_COLUMNS).collect())
