@@ -60,7 +60,10 @@ def headered_rows(files: DataFrame, path_prefix: str | None = None) -> DataFrame
         "line_no",
         F.transform(csv_fields("line"), lambda f: F.nullif(f, F.lit(""))).alias("fields"),
     )
-    data = data.where(F.exists("fields", lambda f: f.isNotNull()))
+    # Lines whose fields are all empty explode to nothing. A filter on the parsed fields
+    # would be pushed below the parsing and parse every line twice, on the scan's side.
+    keep = F.when(F.exists("fields", lambda f: f.isNotNull()), F.array(F.col("fields")))
+    data = data.select("path", "line_no", F.explode(keep).alias("fields"))
     return data.join(headers, data.path == headers._hpath, "inner").select(
         "path", "line_no", "header", "fields"
     )
