@@ -39,12 +39,11 @@ from quarry.operators.profile import (
     constant_paths,
     path_constancy,
     drop_constant_columns as _drop_constant_columns,
-    level_profile,
     missing_percentage as _missing_percentage,
     mixed_type_columns as _mixed_type_columns,
     typed_leaves,
 )
-from quarry.session import new_work_dir, read_table, spread
+from quarry.session import checkpoint, new_work_dir, read_table, spread
 from quarry.sinks.tables import write_replace
 from quarry.sources.json_documents import (
     parse_documents,
@@ -223,34 +222,58 @@ def missing_percentage(patients: DataFrame) -> DataFrame:
     return _missing_percentage(patients, PATIENT_COLUMNS)
 
 
+PROFILE_LEVELS = ["report", "drug", "reaction"]
+
+
+def profile_entries(records: DataFrame) -> DataFrame:
+    """``(level, file_name, record_pos, pos, e)``: every record at level ``report`` and each
+    of its ``patient.drug`` and ``patient.reaction`` entries at their levels (a lone object
+    counts as one entry), all from a single parse of the record."""
+    rv = records.select(*KEYS, F.try_parse_json("record_json").alias("v"))
+    entry = "struct<level: string, pos: int, e: variant>"
+    none = F.array().cast(f"array<{entry}>")
+
+    def level(name: str, path: str):
+        lst = as_list(F.try_variant_get("v", path, "variant"))
+        tagged = F.transform(lst, lambda e, i: F.struct(F.lit(name).alias("level"), i.alias("pos"), e.alias("e")))
+        return F.coalesce(tagged, none)
+
+    own = F.array(F.struct(F.lit("report").alias("level"), F.lit(0).alias("pos"), F.col("v").alias("e")))
+    every = F.concat(own, level("drug", "$.patient.drug"), level("reaction", "$.patient.reaction"))
+    return rv.select(*KEYS, F.explode(every).alias("x")).select("x.level", *KEYS, "x.pos", "x.e")
+
+
 def nested_profile(records: DataFrame, preview_dir: str | None = None) -> DataFrame:
     """Missing percentages and type verdicts of every path at report, drug and reaction level.
 
-    Each level's five-row preview is written under ``preview_dir`` when given.
+    Records are parsed once into entries of all three levels, checkpointed; one aggregation
+    then profiles every (level, path), and the row count of each level (three rows) is
+    joined back. Each level's five-row preview is written under ``preview_dir`` when given.
     """
-    spark = records.sparkSession
-    v = record_variants(records)
-    r = F.from_json("record_json", "struct<patient: struct<drug: string, reaction: string>>")
-    lists = records.select(*KEYS, r.alias("r"))
-    drugs = lists.select(*KEYS, F.posexplode(as_list(F.try_parse_json("r.patient.drug"))).alias("pos", "e"))
-    reacts = lists.select(*KEYS, F.posexplode(as_list(F.try_parse_json("r.patient.reaction"))).alias("pos", "e"))
-    levels = [
-        ("report", v.withColumnRenamed("v", "e").withColumn("pos", F.lit(0))),
-        ("drug", drugs),
-        ("reaction", reacts),
-    ]
-    out = []
-    for name, df in levels:
-        if preview_dir:
-            df.orderBy(*KEYS, "pos").limit(5).select(*KEYS, "pos", F.to_json("e").alias("entry")).write.mode(
-                "overwrite").parquet(f"{preview_dir}/{name}")
-        n = df.count()
-        typed = typed_leaves(json_leaves(df, "e", [*KEYS, "pos"]))
-        out.append(level_profile(typed, n).select(F.lit(name).alias("level"), "*"))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result.select("level", "column_name", "percent_missing", "verdict")
+    entries = checkpoint(profile_entries(records))
+    if preview_dir:
+        previews = [
+            entries.where(F.col("level") == name).orderBy(*KEYS, "pos").limit(5)
+            for name in PROFILE_LEVELS
+        ]
+        preview = previews[0].unionByName(previews[1]).unionByName(previews[2])
+        preview.select("level", *KEYS, "pos", F.to_json("e").alias("entry")).write.mode("overwrite").parquet(preview_dir)
+    sizes = entries.groupBy("level").agg(F.count(F.lit(1)).alias("_rows"))
+    typed = typed_leaves(json_leaves(entries, "e", ["level", *KEYS, "pos"]))
+    per_path = typed.groupBy("level", "path").agg(
+        F.count_if(F.col("value_type").isNotNull()).alias("_present"),
+        F.count_distinct("value_type").alias("_types"),
+        F.min("value_type").alias("_single"),
+    )
+    joined = per_path.join(F.broadcast(sizes), "level")
+    verdict = (F.when(F.col("_types") == 0, F.lit("all_null")).when(F.col("_types") > 1, F.lit("mixed"))
+               .otherwise(F.col("_single")))
+    return joined.select(
+        "level", F.col("path").alias("column_name"),
+        ((F.col("_rows") - F.col("_present")).cast("double") * 100.0 / F.col("_rows").cast("double")).alias(
+            "percent_missing"),
+        verdict.alias("verdict"),
+    )
 
 
 # --------------------------------------------------------------------------- struct form
