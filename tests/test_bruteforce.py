@@ -488,3 +488,27 @@ def test_report_keys(spark, sf001, raw):
     assert got == want
     first = sorted(k for k, _ in recs)[:5]
     assert [(r.file_name, r.record_pos) for r in reports.run_preview_records(spark, sf001).collect()] == first
+
+
+def test_positional_scan_and_unwrap(spark, sf001, raw):
+    want = {}
+    for r in raw("ticket_feed"):
+        if r["line"] == "":
+            continue
+        f = next(csv.reader([r["line"]]))
+        want[(r["feed_file"], r["line_no"])] = tuple((f + [None] * 10)[:10])
+    got = {(r.feed_file, r.line_no): tuple(r)[2:] for r in tickets.run_scan_csv_positional(spark, sf001).collect()}
+    assert got == want
+
+    want = {}
+    for row in raw("report_files"):
+        try:
+            doc = json.loads(row["body"], parse_float=str, parse_int=str)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("results"), list):
+            for pos, rec in enumerate(doc["results"]):
+                rid = rec.get("safetyreportid") if isinstance(rec, dict) else None
+                want[(row["file_name"], pos)] = None if rid is None else py_text(rid)
+    got = {(r.file_name, r.record_pos): r.safetyreportid for r in reports.run_unwrap_results(spark, sf001).collect()}
+    assert got == want
