@@ -13,19 +13,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs read as fewer partitions than this (and than the cores) are spread before
+# parsing; above it, the scan's own split gives enough parallelism and a redistribution
+# would only add a shuffle.
+SPREAD_MAX_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that the scan splits into fewer partitions than there are cores.
+    """Spread an input that the scan splits into only a few partitions.
 
     A small table in one file with one row group is read by a single task, which would
     leave every core but one idle during per-row parsing. Such inputs are redistributed
-    round-robin over all cores. Inputs already split at least that finely, which is every
-    large table, are returned unchanged, so no shuffle is added at scale. Filters and
-    column pruning applied later are still pushed below the redistribution to the scan.
+    round-robin over ``min(cores, SPREAD_MAX_PARTITIONS)`` partitions, a bounded shuffle of
+    a small table. Larger inputs, already split by the scan, are returned unchanged, so no
+    shuffle is added at scale. Filters and column pruning applied later are still pushed
+    below the redistribution to the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(cores)
+    return df.repartition(target)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, parse_heavy: bool = True) -> DataFrame:
