@@ -24,7 +24,7 @@ from quarry.functions.text import (
 )
 from quarry.operators.ranking import max_with_ties
 from quarry.session import new_work_dir, read_table, spread
-from quarry.sinks.tables import ensure_table, insert_ignore
+from quarry.sinks.tables import ensure_keyed_table, insert_ignore, keyed_table_name
 from quarry.sources.csv_lines import scan_csv_positional as _scan_positional
 
 # The ten fields of a ticket line, in file order.
@@ -198,7 +198,7 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
     table holds. Running it again over the same feed writes nothing new.
     """
     spark = feed.sparkSession
-    ensure_table(spark, table_path, TICKET_SCHEMA)
+    ensure_keyed_table(spark, table_path, TICKET_SCHEMA, "ticket_id")
     coerced = coerce_rows(scan_csv_positional(feed))
     staged_path = f"{rejects_path}/_staged"
     coerced.write.mode("overwrite").parquet(staged_path)
@@ -213,7 +213,7 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
         written, table = load_ticket_sales(staged, table_path)
     except Exception as exc:  # a failed load is reported; the report still runs
         written, error = 0, repr(exc)
-        table = spark.read.schema(TICKET_SCHEMA).parquet(table_path)
+        table = spark.table(keyed_table_name(table_path))
     audit = load_audit(staged, written)
     popular = popular_events(table, as_of)
     return {

@@ -55,28 +55,56 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def keyed_table_name(path: str) -> str:
+    """Catalog name under which the keyed table stored at ``path`` is registered."""
+    import hashlib
+
+    return "keyed_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
+
+def ensure_keyed_table(spark: SparkSession, path: str, schema: T.StructType, key: str,
+                       buckets: int = 64) -> str:
+    """Create (or re-register) the table at ``path`` bucketed by ``key``; stored rows are kept.
+
+    The table is a Parquet table in the session catalog, ``CLUSTERED BY`` its key, over the
+    files at ``path``. Because its rows are already hash-partitioned by key, the keyed
+    anti-join of every later load shuffles only the new rows, not the stored table.
+    Returns the catalog name.
+    """
+    name = keyed_table_name(path)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return name
+
+
 def insert_ignore(
     rows: DataFrame,
     path: str,
     key: str,
     order: Sequence[str],
     schema: T.StructType,
+    buckets: int = 64,
 ) -> tuple[int, DataFrame]:
     """Append the rows whose ``key`` is not yet stored; the first row per key by ``order`` wins.
 
     Stored rows always win over new ones, so loading the same input again adds nothing and
-    loading it in pieces, in order, gives the same table. Returns the number of rows written
-    and the table read back. Assumes a single writer per table.
+    loading it in pieces, in order, gives the same table. The table is bucketed by ``key``
+    (see ``ensure_keyed_table``). Returns the number of rows written and the table read
+    back. Assumes a single writer per table.
     """
     spark = rows.sparkSession
-    stored = ensure_table(spark, path, schema).select(key)
+    name = ensure_keyed_table(spark, path, schema, key, buckets)
+    stored = spark.table(name).select(key)
     firsts = first_per_key(rows.select(*schema.fieldNames(), *[c for c in order if c not in schema.fieldNames()]),
                            [key], order)
     fresh = firsts.join(stored, key, "left_anti").select(*schema.fieldNames())
     obs = Observation("insert_ignore")
-    fresh.observe(obs, F.count(F.lit(1)).alias("written")).write.mode("append").parquet(path)
+    fresh.observe(obs, F.count(F.lit(1)).alias("written")).write.insertInto(name)
     written = obs.get.get("written", 0) or 0
-    return int(written), spark.read.schema(schema).parquet(path)
+    spark.catalog.refreshTable(name)
+    return int(written), spark.table(name)
 
 
 def layout_table(df: DataFrame, key: str, location_root: str, fingerprint: str) -> DataFrame:

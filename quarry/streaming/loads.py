@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import market, reports, tickets
-from quarry.sinks.tables import ensure_table
+from quarry.sinks.tables import ensure_keyed_table
 from quarry.sources.json_documents import parse_documents, result_elements, results_status
 
 LINES_SCHEMA = T.StructType([
@@ -70,7 +70,7 @@ def ticket_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     is already stored.
     """
     table = f"{out_dir}/ticket_sales"
-    ensure_table(spark, table, tickets.TICKET_SCHEMA)
+    ensure_keyed_table(spark, table, tickets.TICKET_SCHEMA, "ticket_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         coerced = tickets.coerce_rows(tickets.scan_csv_positional(batch))
