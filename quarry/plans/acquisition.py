@@ -51,8 +51,11 @@ def archive_ingest(manifests: DataFrame, blobs: DataFrame, log_path: str, landin
     members = spark.read.parquet(stage)
 
     good = members.where(F.col("error").isNull())
+    # Dynamic overwrite: extracting a URL again replaces its documents instead of adding
+    # copies, and leaves every other URL's documents as they are.
     (good.select(landing_key(F.col("url")).alias("key"), "member_name", "content")
-     .write.mode("append").partitionBy("key", "member_name").text(f"{landing_dir}/documents"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key", "member_name").text(f"{landing_dir}/documents"))
 
     per_url = members.groupBy("url").agg(
         F.count_if(F.col("error").isNull()).alias("n_ok"), F.max("error").alias("error"),
