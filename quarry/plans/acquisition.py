@@ -79,7 +79,8 @@ def archive_ingest(manifests: DataFrame, blobs: DataFrame, log_path: str, landin
     )
     log_rows.write.mode("append").parquet(log_path)
 
-    done = work.join(pending.select("url"), "url", "left_anti").select(
+    # Decided from the staged attempts, not from the log: the log now also holds this run.
+    done = work.join(attempted.select("url"), "url", "left_anti").select(
         "url", F.lit("done_before").alias("status"), F.lit(None).cast("int").alias("n_members")
     )
     return done.unionByName(attempted.select("url", "status", "n_members"))

@@ -64,8 +64,9 @@ def test_zip_members_and_errors(spark):
 def test_ingest_is_incremental(spark, scratch):
     log_path = f"{scratch}/log"
     start_log(spark.createDataFrame([], LOG_SCHEMA), log_path)
-    first = {r.url: (r.status, r.n_members) for r in
-             archive_ingest(manifests(spark), blobs(spark), log_path, f"{scratch}/landing").collect()}
+    rows = archive_ingest(manifests(spark), blobs(spark), log_path, f"{scratch}/landing").collect()
+    assert len(rows) == len({r.url for r in rows})
+    first = {r.url: (r.status, r.n_members) for r in rows}
     assert first == {f"{BASE}/a/x.json.zip": ("extracted", 1), f"{BASE}/b/x.json.zip": ("extracted", 2),
                      f"{BASE}/c/y.json.zip": ("failed", None)}
     docs = spark.read.text(f"{scratch}/landing/documents").count()

@@ -417,7 +417,9 @@ def test_acquisition_rules(spark, sf001, raw):
     assert errors == {u for u, m in members.items() if m is None}
     assert dict(got) == {u: m for u, m in members.items() if m}
 
-    status = {r.url: (r.status, r.n_members) for r in acquisition.run_archive_ingest(spark, sf001).collect()}
+    rows = acquisition.run_archive_ingest(spark, sf001).collect()
+    assert len(rows) == len({r.url for r in rows}) == len(work)
+    status = {r.url: (r.status, r.n_members) for r in rows}
     for u in work:
         if u in done:
             assert status[u] == ("done_before", None)
