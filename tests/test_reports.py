@@ -133,3 +133,15 @@ def test_nested_profile_levels(spark, scratch):
     assert rows[("drug", "openfda.route")].percent_missing == 50.0
     assert rows[("reaction", "reactionoutcome")].percent_missing == 200 / 3
     assert rows[("report", "patient.summary")].verdict == "all_null"
+
+
+def test_column_renames_refuse_collisions(spark):
+    import pytest as _pytest
+
+    df = spark.createDataFrame([(1, 2, 3)], "`drug.a` int, `b.drug.c` int, `x.A` int")
+    assert clean_column_names(df, delete=["drug."]).columns == ["a", "b.c", "x.A"]
+    with _pytest.raises(ValueError):
+        clean_column_names(df, last_segment=True)  # 'a' and 'A' collide ignoring case
+    from quarry.operators.nested import drop_by_prefix
+
+    assert drop_by_prefix(df, "drug.").columns == ["b.drug.c", "x.A"]
