@@ -29,7 +29,9 @@ def describe(name: str, fn: Callable) -> str:
     """First docstring line of the job, or of the function it runs."""
     mod = sys.modules[fn.__module__]
     for candidate in (fn, getattr(mod, name, None)):
-        doc = (getattr(candidate, "__doc__", None) or "").strip()
+        if candidate is None:
+            continue
+        doc = (candidate.__doc__ or "").strip()
         if doc:
             return doc.splitlines()[0]
     return ""

@@ -95,18 +95,22 @@ def start_log(existing: DataFrame, log_path: str) -> None:
 
 
 def run_manifest_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive URLs listed by the manifests, with archive and document names."""
     return manifest_worklist(read_table(spark, data_dir, "manifest_docs"))
 
 
 def run_pending_partitions(spark, data_dir):
+    """Work items not yet extracted successfully by an earlier run."""
     return pending_partitions(run_manifest_worklist(spark, data_dir), read_table(spark, data_dir, "extract_log"))
 
 
 def run_scan_zip_members(spark, data_dir):
+    """Every member of the latest fetched archive of each URL, or an error row."""
     return scan_zip_members(read_table(spark, data_dir, "archive_blobs"))
 
 
 def run_archive_ingest(spark, data_dir):
+    """Whole acquisition run; status and member count per manifest URL."""
     work = new_work_dir(spark, "archive_ingest")
     log_path = f"{work}/extract_log"
     start_log(read_table(spark, data_dir, "extract_log"), log_path)

@@ -156,23 +156,28 @@ def top_keyword_authors_indexed(articles: DataFrame, article_index: DataFrame, p
 
 
 def run_prolific_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of 2018 proceedings whose venue had 200 papers in some decade."""
     return prolific_conferences(read_table(spark, data_dir, "inproceedings", parse_heavy=False),
                                 read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
 
 def run_dual_venue_authors(spark, data_dir):
+    """Author strings with at least 10 SIGMOD and 10 VLDB papers."""
     return dual_venue_authors(read_table(spark, data_dir, "inproceedings", parse_heavy=False))
 
 
 def run_papers_per_decade(spark, data_dir):
+    """Conference papers per decade for years 1970 to 2019."""
     return papers_per_decade(read_table(spark, data_dir, "inproceedings", parse_heavy=False))
 
 
 def run_top_keyword_authors(spark, data_dir):
+    """The ten most frequent authors and editors over titles containing 'data'."""
     return top_keyword_authors(read_table(spark, data_dir, "articles", parse_heavy=False), read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
 
 def run_approx_top_keyword_authors(spark, data_dir):
+    """The keyword top ten from bounded-memory frequency summaries."""
     return approx_top_keyword_authors(read_table(spark, data_dir, "articles", parse_heavy=False),
                                       read_table(spark, data_dir, "proceedings", parse_heavy=False))
 
@@ -186,17 +191,20 @@ def build_index_timed(df: DataFrame, key: str, text: str) -> tuple[DataFrame, fl
 
 
 def run_trigram_index_build(spark, data_dir):
+    """The trigram table of the papers' venue names."""
     index, _ = build_index_timed(read_table(spark, data_dir, "inproceedings", parse_heavy=False), "pub_key", "booktitle")
     return index
 
 
 def run_trigram_search(spark, data_dir, needle: str = "VLDB"):
+    """Papers whose venue name contains 'VLDB', found through the trigram table."""
     papers = read_table(spark, data_dir, "inproceedings", parse_heavy=False)
     index, _ = build_index_timed(papers, "pub_key", "booktitle")
     return trigram_search(papers, index, needle).select("pub_key")
 
 
 def run_dual_venue_authors_indexed(spark, data_dir):
+    """dual_venue_authors through the trigram table."""
     papers = read_table(spark, data_dir, "inproceedings", parse_heavy=False)
     work = new_work_dir(spark, "dual_venue_authors_indexed")
     index, seconds = build_index_timed(papers, "pub_key", "booktitle")
@@ -207,6 +215,7 @@ def run_dual_venue_authors_indexed(spark, data_dir):
 
 
 def run_top_keyword_authors_indexed(spark, data_dir):
+    """top_keyword_authors through trigram tables of titles."""
     arts = read_table(spark, data_dir, "articles", parse_heavy=False)
     procs = read_table(spark, data_dir, "proceedings", parse_heavy=False)
     work = new_work_dir(spark, "top_keyword_authors_indexed")
@@ -238,11 +247,13 @@ def run_papers_per_decade_on_layout(spark, data_dir):
 
 
 def run_layout_by_key(spark, data_dir):
+    """The papers table rewritten laid out by year."""
     work = new_work_dir(spark, "layout_by_key")
     return write_layout_by_key(read_table(spark, data_dir, "inproceedings", parse_heavy=False), f"{work}/inproceedings", "year")
 
 
 def run_write_replace(spark, data_dir):
+    """The proceedings table written over any earlier version and read back."""
     work = new_work_dir(spark, "write_replace")
     return write_replace(read_table(spark, data_dir, "proceedings", parse_heavy=False), f"{work}/proceedings")
 

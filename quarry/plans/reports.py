@@ -343,6 +343,7 @@ def _records(spark, data_dir):
 
 
 def run_scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report file checked to be one JSON object document."""
     return _scan_json_documents(_files(spark, data_dir))
 
 
@@ -357,55 +358,68 @@ def run_unwrap_results(spark, data_dir):
 
 
 def run_patient_table(spark, data_dir):
+    """One row per report record with the nine patient fields as text."""
     return patient_table(_records(spark, data_dir))
 
 
 def run_reaction_table(spark, data_dir):
+    """One row per reaction entry of each report record."""
     return reaction_table(_records(spark, data_dir))
 
 
 def run_drug_table(spark, data_dir):
+    """One row per drug entry of each report record, with packed openfda attributes."""
     return drug_table(_records(spark, data_dir))
 
 
 def run_pack_json(spark, data_dir):
+    """Each drug entry's openfda attributes as one JSON object over every key seen."""
     return pack_openfda(drug_entries(_records(spark, data_dir)))
 
 
 def run_report_table(spark, data_dir):
+    """Flattened report records without patient fields and without constant columns."""
     return report_table(_records(spark, data_dir))
 
 
 def run_mixed_type_columns(spark, data_dir):
+    """Record fields whose values come in more than one JSON type, with counts."""
     return mixed_type_columns(_records(spark, data_dir))
 
 
 def run_column_type_report(spark, data_dir):
+    """A type verdict for every record field."""
     return column_type_report(_records(spark, data_dir))
 
 
 def run_constant_columns(spark, data_dir):
+    """Record fields holding one value in every record."""
     return constant_columns(_records(spark, data_dir))
 
 
 def run_report_id_duplicates(spark, data_dir):
+    """Report ids carried by more than one record, with record and file counts."""
     return report_id_duplicates(patient_table(_records(spark, data_dir)))
 
 
 def run_preview_records(spark, data_dir):
+    """The first five report records in document order."""
     return preview_records(patient_table(_records(spark, data_dir)))
 
 
 def run_missing_percentage(spark, data_dir):
+    """Share of missing values per patient column, largest first."""
     return missing_percentage(patient_table(_records(spark, data_dir)))
 
 
 def run_nested_profile(spark, data_dir):
+    """Missing shares and type verdicts of every field at report, drug and reaction level."""
     work = new_work_dir(spark, "nested_profile")
     return nested_profile(_records(spark, data_dir), f"{work}/preview")
 
 
 def run_nested_etl(spark, data_dir):
+    """Whole nested job: replace the report, patient, drug and reaction tables; rows per table."""
     return nested_etl(_files(spark, data_dir), new_work_dir(spark, "nested_etl"))
 
 
@@ -414,20 +428,24 @@ def _structs(spark, data_dir):
 
 
 def run_flatten_structs(spark, data_dir):
+    """Report records flattened into dotted columns, lists kept whole."""
     return flattened_reports(_structs(spark, data_dir))
 
 
 def run_explode_records(spark, data_dir):
+    """One row per drug entry, flattened and prefixed, with parent fields repeated."""
     return explode_records(_structs(spark, data_dir), ["record", "patient", "drug"],
                            meta=["file_name", "record_pos", "record.safetyreportid"],
                            record_prefix="drug.", position="drug_pos")
 
 
 def run_drop_by_prefix(spark, data_dir):
+    """Flattened records without the patient fields."""
     return drop_by_prefix(flattened_reports(_structs(spark, data_dir)), "patient.")
 
 
 def run_clean_column_names(spark, data_dir):
+    """Drug entries with the drug. and record. parts removed from column names."""
     flat = explode_records(_structs(spark, data_dir), ["record", "patient", "drug"],
                            meta=["file_name", "record_pos", "record.safetyreportid"], record_prefix="drug.",
                            position="drug_pos")
@@ -435,4 +453,5 @@ def run_clean_column_names(spark, data_dir):
 
 
 def run_drop_constant_columns(spark, data_dir):
+    """Flattened records with single-valued columns removed."""
     return _drop_constant_columns(flattened_reports(_structs(spark, data_dir)), keep=[*KEYS, "safetyreportid"])

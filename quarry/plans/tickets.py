@@ -232,20 +232,24 @@ def _feed(spark, data_dir):
 
 
 def run_scan_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket feed lines as ten text fields named by position."""
     return scan_csv_positional(_feed(spark, data_dir))
 
 
 def run_coerce_rows(spark, data_dir):
+    """Ticket lines typed field by field, each accepted or rejected with the fields that failed."""
     return coerce_rows(scan_csv_positional(_feed(spark, data_dir)))
 
 
 def run_insert_ignore(spark, data_dir):
+    """ticket_sales after loading the whole feed into an empty table; first line per ticket id wins."""
     coerced = coerce_rows(scan_csv_positional(_feed(spark, data_dir)))
     _, table = load_ticket_sales(coerced, f"{new_work_dir(spark, 'insert_ignore')}/ticket_sales")
     return table
 
 
 def run_load_audit(spark, data_dir):
+    """Lines read, rejected, skipped as duplicate ids and written by one full ticket load."""
     work = new_work_dir(spark, "load_audit")
     coerced = coerce_rows(scan_csv_positional(_feed(spark, data_dir)))
     written, _ = load_ticket_sales(coerced, f"{work}/ticket_sales")
@@ -257,26 +261,32 @@ def _sales(spark, data_dir):
 
 
 def run_popular_events(spark, data_dir):
+    """Best-selling event names since one month before the report time, all ties kept."""
     return popular_events(_sales(spark, data_dir))
 
 
 def run_popular_events_ci(spark, data_dir):
+    """Best-selling events with names grouped ignoring case and surrounding spaces."""
     return popular_events_ci(_sales(spark, data_dir))
 
 
 def run_popular_events_text(spark, data_dir):
+    """The popular-events report rendered as one message."""
     return popular_events_text(popular_events(_sales(spark, data_dir)))
 
 
 def run_ticket_key_conflicts(spark, data_dir):
+    """Ticket ids sent more than once with differing values."""
     return ticket_key_conflicts(coerce_rows(scan_csv_positional(_feed(spark, data_dir))))
 
 
 def run_ticket_rejects_by_reason(spark, data_dir):
+    """Rejected ticket lines per feed file and failed field."""
     return rejects_by_reason(coerce_rows(scan_csv_positional(_feed(spark, data_dir))))
 
 
 def run_ticket_etl(spark, data_dir):
+    """Whole ticket job: create, validate, load idempotently, audit, report popular events."""
     work = new_work_dir(spark, "ticket_etl")
     out = ticket_etl(_feed(spark, data_dir), f"{work}/ticket_sales", f"{work}/quarantine")
     return out["popular"]

@@ -357,10 +357,12 @@ def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def run_scan_csv_tables(spark: SparkSession, data_dir: str, table: str = "player_mast") -> DataFrame:
+    """One tournament table (player_mast) typed from its headered CSV files."""
     return load_table(read_table(spark, data_dir, "tournament_files"), table)
 
 
 def run_tournament_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tournament CSV table written as a typed table; rows loaded per table."""
     files = read_table(spark, data_dir, "tournament_files")
     return tournament_load(files, new_work_dir(spark, "tournament_load"))
 
