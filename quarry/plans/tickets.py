@@ -211,8 +211,9 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
     error = None
     try:
         written, table = load_ticket_sales(staged, table_path)
-    except Exception as exc:  # a failed load is reported; the report still runs
+    except Exception as exc:  # a failed load is recorded; the report still runs
         written, error = 0, repr(exc)
+        spark.createDataFrame([(error,)], "error string").write.mode("append").parquet(f"{rejects_path}/load_errors")
         table = spark.table(keyed_table_name(table_path))
     audit = load_audit(staged, written)
     popular = popular_events(table, as_of)
