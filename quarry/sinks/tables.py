@@ -6,6 +6,7 @@ reporting success, and returns what it wrote read back from storage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,8 +58,6 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def keyed_table_name(path: str) -> str:
     """Catalog name under which the keyed table stored at ``path`` is registered."""
-    import hashlib
-
     return "keyed_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
