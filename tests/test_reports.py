@@ -145,3 +145,17 @@ def test_column_renames_refuse_collisions(spark):
     from quarry.operators.nested import drop_by_prefix
 
     assert drop_by_prefix(df, "drug.").columns == ["b.drug.c", "x.A"]
+
+
+def test_nested_etl_replaces_and_fails_loudly(spark, scratch, tmp_path):
+    import pytest as _pytest
+
+    out = f"{scratch}/etl2"
+    first = sorted(map(tuple, reports.nested_etl(files(spark), out).collect()))
+    second = sorted(map(tuple, reports.nested_etl(files(spark), out).collect()))
+    assert first == second
+    assert spark.read.parquet(f"{out}/patient").count() == 3
+    blocked = tmp_path / "not_a_folder"
+    blocked.write_text("x")
+    with _pytest.raises(Exception):
+        reports.nested_etl(files(spark), str(blocked))
