@@ -147,17 +147,9 @@ def as_list(value: Column) -> Column:
     return F.coalesce(arr, F.when(as_object(value).isNotNull(), F.array(value)))
 
 
-def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str], max_depth: int = 8) -> DataFrame:
-    """``(keys..., path, value)`` rows for a column of JSON objects held as VARIANT.
-
-    A member whose value is an object is replaced by its members, with paths joined by '.';
-    any other value (lists included, JSON null included) is a leaf at its path. An empty
-    object has no members and so leaves no path. Each level is one ``explode`` in the same
-    stage; objects nested deeper than ``max_depth`` are kept as leaves of type object.
-    """
-    keys = list(keys)
+def _leaves_to_depth(df: DataFrame, value_col: str, keys: list[str], depth: int) -> DataFrame:
     cur = df.select(*keys, F.explode(as_object(F.col(value_col))).alias("path", "value"))
-    for _ in range(max_depth):
+    for _ in range(depth):
         obj = as_object(F.col("value"))
         children = F.when(
             obj.isNotNull(),
@@ -170,6 +162,31 @@ def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str], max_depth: i
     return cur
 
 
+def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str], max_depth: int | None = 8) -> DataFrame:
+    """``(keys..., path, value)`` rows for a column of JSON objects held as VARIANT.
+
+    A member whose value is an object is replaced by its members, with paths joined by '.';
+    any other value (lists included, JSON null included) is a leaf at its path. An empty
+    object has no members and so leaves no path. Each level is one ``explode`` in the same
+    stage.
+
+    ``max_depth`` levels are unrolled (8 by default, well beyond the nesting of the report
+    records); objects nested deeper are kept as leaves of type object. With ``max_depth=None``
+    the number of levels adapts to the data instead: it starts at 4 and doubles while a
+    check still finds an object among the leaves, so objects are flattened at any depth, at
+    the price of one extra pass per check.
+    """
+    keys = list(keys)
+    if max_depth is not None:
+        return _leaves_to_depth(df, value_col, keys, max_depth)
+    depth = 4
+    while True:
+        leaves = _leaves_to_depth(df, value_col, keys, depth)
+        if leaves.where(as_object(F.col("value")).isNotNull()).limit(1).count() == 0:
+            return leaves
+        depth *= 2
+
+
 def variant_text(value: Column) -> Column:
     """Text of a VARIANT value: a string as is, JSON null as NULL, anything else as JSON."""
     kind = F.schema_of_variant(value)

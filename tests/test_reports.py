@@ -159,3 +159,17 @@ def test_nested_etl_replaces_and_fails_loudly(spark, scratch, tmp_path):
     blocked.write_text("x")
     with _pytest.raises(Exception):
         reports.nested_etl(files(spark), str(blocked))
+
+
+def test_json_leaves_adaptive_depth(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.nested import json_leaves
+
+    # made-up document nested ten objects deep
+    doc = '{"a": ' * 10 + '1' + '}' * 10
+    df = spark.createDataFrame([(1, doc)], "k int, j string").select("k", F.try_parse_json("j").alias("v"))
+    deep = [r.path for r in json_leaves(df, "v", ["k"], max_depth=None).collect()]
+    assert deep == [".".join(["a"] * 10)]
+    shallow = [r.path for r in json_leaves(df, "v", ["k"], max_depth=3).collect()]
+    assert shallow == [".".join(["a"] * 4)]
