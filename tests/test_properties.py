@@ -47,3 +47,33 @@ def test_results_do_not_depend_on_partitioning(spark):
         outs.append((sorted(map(tuple, rows.collect())), sorted(map(tuple, sales.collect()))))
     assert outs[0] == outs[1] == outs[2]
     assert len(outs[0][0]) > 0 and len(outs[0][1]) == 11
+
+
+TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-. \tx")), max_size=14)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=20))
+def test_strict_number_parsers_match_python(spark, texts):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from quarry.functions.text import strict_decimal, strict_integer
+
+    def py_int(t):
+        if not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*", t):
+            return None
+        v = int(t.strip())
+        return v if -(2 ** 63) <= v < 2 ** 63 else None
+
+    def py_dec(t):
+        if not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]+(\.[0-9]+)?[ \t\n\r\f\v]*", t):
+            return None
+        v = Decimal(t.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return v if abs(v) < Decimal(10) ** 8 else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.n, r.d) for r in df.select("i", strict_integer("t").alias("n"),
+                                              strict_decimal("t", 10, 2).alias("d")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (py_int(t), py_dec(t)), repr(t)
