@@ -77,3 +77,23 @@ def test_strict_number_parsers_match_python(spark, texts):
                                               strict_decimal("t", 10, 2).alias("d")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (py_int(t), py_dec(t)), repr(t)
+
+
+def test_trigram_search_equals_scan_on_real_titles(spark, data_root, tmp_path):
+    import random
+
+    from quarry.operators.trigram import build_trigram_index
+    from quarry.plans import bibliography
+
+    papers = spark.read.parquet(f"{data_root}/odd/inproceedings.parquet")
+    index = build_trigram_index(papers, str(tmp_path / "idx"), "pub_key", "booktitle")
+    titles = [r.booktitle for r in papers.select("booktitle").where("booktitle IS NOT NULL").limit(200).collect()]
+    rng = random.Random(3)
+    needles = ["vldb", "SIGMOD", "zz", "a", "data"]
+    for t in rng.sample(titles, 12):
+        i = rng.randrange(len(t))
+        needles.append(t[i:i + rng.randrange(1, 8)])
+    for needle in needles:
+        plain = sorted(r.pub_key for r in bibliography.trigram_search(papers, None, needle).collect())
+        indexed = sorted(r.pub_key for r in bibliography.trigram_search(papers, index, needle).collect())
+        assert plain == indexed, needle
