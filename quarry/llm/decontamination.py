@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quarry.llm.rows import whole_row
 from quarry.session import read_table
 
 WINDOW_WORDS = 10
@@ -190,5 +191,5 @@ def run_contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test passage, with their own columns."""
-    found = find_test_passages(docs, benchmark, "_leaks")
-    return found.filter(F.size("_leaks.hits") == 0).drop("_leaks")
+    found = find_test_passages(docs.select(whole_row(docs), "text"), benchmark, "leaks")
+    return found.filter(F.size("leaks.hits") == 0).select("doc.*")

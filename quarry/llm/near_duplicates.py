@@ -23,6 +23,7 @@ from quarry.llm.minhash import (
     similar_sets,
     tune_bands,
 )
+from quarry.llm.rows import whole_row
 from quarry.llm.words import WordHashes, shingles, split_words
 from quarry.session import checkpoint, read_table
 
@@ -92,11 +93,11 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     like any others. ``docs`` must give its rows in the same order when read twice, as files
     and checkpoints do.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    judged = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), size)
-    extra = checkpoint(judged.filter(~F.col("kept")).select(F.col("doc_id").alias("_row")))
+    numbered = docs.select(whole_row(docs), F.monotonically_increasing_id().alias("row"))
+    judged = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), size)
+    extra = checkpoint(judged.filter(~F.col("kept")).select(F.col("doc_id").alias("row")))
     extra = F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra
-    return numbered.join(extra, "_row", "left_anti").drop("_row")
+    return numbered.join(extra, "row", "left_anti").select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,25 +40,23 @@ class ByteBpe:
         from tokenizers import Tokenizer
 
         spec = json.loads(vocabulary)
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in printable]
         to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {
             bytes(to_byte[c] for c in token): rank
             for token, rank in spec["model"]["vocab"].items()
-            if token not in self.special
+            if token not in special
         }
         self.fast = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special
+            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
         self.plain = Tokenizer.from_str(vocabulary)
 
     def encode(self, text: str) -> list[int]:
         try:
-            if any(token in text for token in self.special):
-                return self.fast.encode(text, allowed_special="all")
-            return self.fast.encode_ordinary(text)
+            return self.fast.encode(text, allowed_special="all")
         except ValueError:
             return self.plain.encode(text, add_special_tokens=False).ids
 

@@ -31,9 +31,10 @@ PERCENT = 80
 ROWS = 5
 BANDS = tune_bands(PERCENT / 100, ROWS, missed=1e-3)
 MIN_PARAGRAPH = 40
-# Copies of 51 or more words in a row always share a window: 25 + 27 - 1.
-WINDOW = 25
-SPACING = 27
+# Copies of 51 or more words in a row always share a window: 30 + 22 - 1. Chosen windows start
+# at most 22 words apart, so those of one copy overlap.
+WINDOW = 30
+SPACING = 22
 
 
 def sign_paragraphs(docs: DataFrame, min_words: int = MIN_PARAGRAPH) -> DataFrame:
@@ -123,7 +124,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``start`` and ``end`` count words from 0, end exclusive. ``first_doc_id`` is the least id
     of a document with the passage; there it stays, elsewhere it is to be removed. Paragraphs
     of 40 words or more count from a Jaccard similarity of 0.8 over runs of five words; inside
-    other text, copies of 51 or more words in a row are always found, up to 26 words at either
+    other text, copies of 51 or more words in a row are always found, up to 21 words at either
     end excepted. Repetition inside one document, null texts and null ids are left alone.
     """
     docs = docs.filter("doc_id is not null")

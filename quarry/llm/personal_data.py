@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import whole_row
 from quarry.session import read_table
 
 
@@ -164,13 +165,15 @@ def mask(text: Column, findings: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Documents with personal data masked in ``text``; ``n_chars``, if present, follows it."""
-    columns = docs.columns
-    masked = find_personal_data(docs, "_findings").withColumn("text", mask(F.col("text"), F.col("_findings")))
-    if "n_chars" in columns:
-        changed = F.size("_findings") > 0
+    found = find_personal_data(docs.select(whole_row(docs), "text"))
+    changed = F.size("findings") > 0
+    masked = found.withColumn("text", mask(F.col("text"), F.col("findings")))
+    own = {name: F.col(f"doc.`{name}`") for name in docs.columns}
+    own["text"] = F.col("text")
+    if "n_chars" in own:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return masked.select(*[F.col(f"`{c}`") for c in columns])
+        own["n_chars"] = F.when(changed, length).otherwise(own["n_chars"])
+    return masked.select(*[column.alias(name) for name, column in own.items()])
 
 
 def span_list(findings: Column) -> Column:

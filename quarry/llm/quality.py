@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quarry.llm.rows import whole_row
 from quarry.session import checkpoint, read_table
 
 MIN_WORDS = 50
@@ -156,8 +157,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    judged = judge_quality(docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns])))
-    return judged.filter("kept").select("_row.*")
+    judged = judge_quality(docs.select(whole_row(docs), "text", "lang", "source"))
+    return judged.filter("kept").select("doc.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
