@@ -23,6 +23,7 @@ BROADCAST_ROWS = 2_000_000
 _DONORS = np.random.default_rng(7).permuted(
     np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1
 )
+_FACTORS = np.random.default_rng(8).integers(1 << 63, size=BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def tune_bands(similarity: float, rows: int, missed: float) -> int:
@@ -46,16 +47,23 @@ def signature(members: np.ndarray) -> np.ndarray:
         is_empty = np.ones(BINS, dtype=bool)
         is_empty[filled] = False
         empty = np.flatnonzero(is_empty)
-        nearest = _DONORS[empty][:, filled].argmin(axis=1)
+        nearest = _DONORS[empty[:, None], filled].argmin(axis=1)
         values[empty] = values[filled[nearest]]
     return values
 
 
+def minima(members: np.ndarray, length: int) -> np.ndarray:
+    """Classic MinHash: the least value under each of ``length`` multiplications. For sets of
+    up to some hundred members this is faster than filling empty bins."""
+    return (members[:, None] * _FACTORS[:length]).min(axis=0)
+
+
 def band_keys(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One 64-bit key per band of ``rows`` signature values."""
+    """One 64-bit key per band of ``rows`` values, for one signature or a table of them."""
     keys = np.arange(bands, dtype=np.uint64)
-    for row in values[: bands * rows].reshape(bands, rows).T:
-        keys = mix(keys + row)
+    banded = values[..., : bands * rows].reshape(*values.shape[:-1], bands, rows)
+    for row in range(rows):
+        keys = mix(keys + banded[..., row])
     return keys.view(np.int64)
 
 

@@ -9,6 +9,7 @@ where the text itself decides, so that the copies are cut alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from quarry.llm.minhash import (
     band_keys,
     key_lists,
+    minima,
     set_key,
-    signature,
     similar_sets,
     tune_bands,
 )
-from quarry.llm.words import WordHashes, runs, shingles, split_words
-from quarry.session import checkpoint, read_table
+from quarry.llm.words import WordHashes, distinct, runs, split_words
+from quarry.session import checkpoint, new_work_dir, read_table
 
 SHINGLE = 5
 PERCENT = 80
@@ -45,25 +46,28 @@ def sign_paragraphs(docs: DataFrame, min_words: int = MIN_PARAGRAPH) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows, places, nodes, bands = [], [], [], []
+                rows, places, nodes, signed = [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    end = 0
-                    for line, paragraph in enumerate((text.as_py() or b"").split(b"\n")):
-                        words = split_words(paragraph)
+                    lines = [split_words(line) for line in (text.as_py() or b"").split(b"\n")]
+                    if max(map(len, lines)) < min_words:
+                        continue
+                    keys, end = runs(hashes.of(list(chain(*lines))), SHINGLE), 0
+                    for line, words in enumerate(lines):
                         start, end = end, end + len(words)
                         if len(words) >= min_words:
-                            members = shingles(hashes.of(words), SHINGLE)
+                            members = distinct(keys[start : end - SHINGLE + 1])
                             rows.append(row)
                             places.append((line, start, end))
                             nodes.append(set_key(members))
-                            bands.append(band_keys(signature(members), BANDS, ROWS))
+                            signed.append(minima(members, BANDS * ROWS))
+                bands = band_keys(np.array(signed, np.uint64).reshape(-1, BANDS * ROWS), BANDS, ROWS)
                 lines, starts, ends = np.array(places, dtype=np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(rows, pa.int64())),
                         *map(pa.array, (lines, starts, ends)),
                         pa.array(nodes, pa.int64()),
-                        key_lists(bands),
+                        key_lists(list(bands)),
                     ],
                     names=["doc_id", "line", "start", "end", "node", "bands"],
                 )
@@ -80,8 +84,9 @@ def anchored_windows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return np.array([], np.int64), keys
     around = np.lib.stride_tricks.sliding_window_view(keys, min(SPACING, len(keys)))
-    starts = np.unique(around.argmin(axis=1) + np.arange(len(around)))
-    return starts, keys[starts]
+    chosen = np.zeros(len(keys), dtype=bool)
+    chosen[around.argmin(axis=1) + np.arange(len(around))] = True
+    return np.flatnonzero(chosen), keys[chosen]
 
 
 def word_windows(docs: DataFrame) -> DataFrame:
@@ -141,7 +146,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     components = similar_sets(sets, texts, SHINGLE, PERCENT)
     clustered = paragraphs.drop("bands").join(components, "node", "left")
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
-    places = _shared(clustered, "component").union(_shared(word_windows(docs), "node"))
+    stored = new_work_dir(docs.sparkSession, "word-windows")
+    word_windows(docs).write.parquet(stored)
+    windows = docs.sparkSession.read.parquet(stored)
+    places = _shared(clustered, "component").union(_shared(windows, "node"))
 
     # Overlapping and touching places with one origin are one passage.
     before = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "end")

@@ -51,6 +51,14 @@ def runs(hashes: np.ndarray, size: int, step: int = 1) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values without repeats, sorted."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one run."""
-    return np.unique(runs(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+    return distinct(runs(hashes, min(size, len(hashes)))) if len(hashes) else hashes
