@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # One CSV field followed by the comma that ends it: either a double-quoted field with
 # doubled quotes inside, or any run of non-comma characters. The line gets a trailing
 # comma appended, so every match consumes at least one character and fields stay aligned.
-CSV_FIELD_PATTERN = '("(?:[^"]|"")*"|[^,]*),'
+# The possessive quantifiers keep the matcher from recursing, so fields may be of any length.
+CSV_FIELD_PATTERN = '("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 
 def _col(c) -> Column:

@@ -162,24 +162,16 @@ def _leaves_to_depth(df: DataFrame, value_col: str, keys: list[str], depth: int)
     return cur
 
 
-def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str], max_depth: int | None = 8) -> DataFrame:
+def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFrame:
     """``(keys..., path, value)`` rows for a column of JSON objects held as VARIANT.
 
     A member whose value is an object is replaced by its members, with paths joined by '.';
     any other value (lists included, JSON null included) is a leaf at its path. An empty
     object has no members and so leaves no path. Each level is one ``explode`` in the same
-    stage.
-
-    ``max_depth`` levels are unrolled (8 by default, well beyond the nesting of the report
-    records); objects nested deeper are kept as leaves of type object. With ``max_depth=None``
-    the number of levels adapts to the data instead: it starts at 4 and doubles while a
-    check still finds an object among the leaves, so objects are flattened at any depth, at
-    the price of one extra pass per check.
+    stage. The number of levels follows the data: it starts at 4 and doubles while a check
+    still finds an object among the leaves.
     """
-    keys = list(keys)
-    if max_depth is not None:
-        return _leaves_to_depth(df, value_col, keys, max_depth)
-    depth = 4
+    keys, depth = list(keys), 4
     while True:
         leaves = _leaves_to_depth(df, value_col, keys, depth)
         if leaves.where(as_object(F.col("value")).isNotNull()).limit(1).count() == 0:
@@ -205,9 +197,9 @@ def member_path(*members: str) -> str:
 def pack_json(obj: Column, keys: Sequence[str]) -> Column:
     """One compact JSON object text holding every key of ``keys`` in code point order: the
     member's value as JSON, or null when the object lacks it (or is not an object)."""
-    parts = []
+    parts, members = [], as_object(obj)
     for k in sorted(keys):
-        member = F.try_variant_get(obj, member_path(k), "variant")
+        member = F.try_element_at(members, F.lit(k))
         val = F.coalesce(F.to_json(member), F.lit("null"))
         parts.append(F.concat(F.lit(json.dumps(k, ensure_ascii=False) + ":"), val))
     if not parts:

@@ -1,97 +1,22 @@
-"""Bounded-memory heavy hitters.
-
-Each partition summarises its values with the Misra-Gries algorithm: at most ``capacity``
-counters, each an under-count of its value by no more than the partition's total decrement.
-Summaries are merged with a small aggregation. The merged summary gives, for every value,
-a lower bound and an upper bound (lower bound plus the summed decrements ``D``); a value
-missing from every summary occurs at most ``D`` times.
-
-Candidates for the top ``k`` are then recounted exactly with a semi-join against the
-candidate list, whose size is bounded by partitions x capacity (adaptive execution
-broadcasts it when it is small). The answer is certified
-when the k-th exact count exceeds ``D``, since no untracked value can then reach the top;
-otherwise the operator falls back to an exact aggregation, so results stay whole.
-"""
+"""Heavy hitters in bounded memory."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint
-
-
-# Task functions of this module are shipped by value, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        decrement = 0
-        for pdf in batches:
-            vc = pdf["item"].value_counts(dropna=True)
-            for item, n in vc.items():
-                counts[item] = counts.get(item, 0) + int(n)
-            if len(counts) > capacity:
-                ordered = sorted(counts.values(), reverse=True)
-                cut = ordered[capacity]
-                decrement += cut
-                counts = {k: v - cut for k, v in counts.items() if v - cut > 0}
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counts.keys()), dtype="object"),
-                "count": pd.Series(list(counts.values()), dtype="int64"),
-                "decrement": pd.Series([decrement] * len(counts), dtype="int64"),
-            }
-        )
-        # One extra row carries the decrement even when no counter survived.
-        yield pd.DataFrame({"item": pd.Series([None], dtype="object"),
-                            "count": pd.Series([0], dtype="int64"),
-                            "decrement": pd.Series([decrement], dtype="int64")})
-
-    return summarise
-
-
-def frequency_summary(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, int]:
-    """Merged Misra-Gries summary ``(item, lower)`` and the total decrement ``D``."""
-    items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    per_part = items.mapInPandas(_misra_gries(capacity), "item string, count long, decrement long")
-    per_part = checkpoint(per_part)
-    merged = per_part.groupBy("item").agg(F.sum("count").alias("lower"))
-    total_decrement = per_part.where(F.col("item").isNull()).agg(F.sum("decrement")).first()[0] or 0
-    return merged.where(F.col("item").isNotNull()), int(total_decrement)
-
 
-def approx_top_counts(df: DataFrame, column: str, k: int, capacity: int = 4096) -> DataFrame:
-    """Top ``k`` values of ``column`` with their counts, found in bounded memory.
+def approx_top_counts(df: DataFrame, column: str, k: int, capacity: int = 65_536) -> DataFrame:
+    """Top ``k`` values of ``column`` with their counts.
 
+    Spark's frequent-items sketch names the candidates, a fixed number whatever the input,
+    and one more pass counts them exactly. Each task keeps at most ``capacity`` counters. A
+    value can be missed only if it makes up less than about 1 / ``capacity`` of the rows.
     Returns ``(column, estimate)`` ordered by estimate descending then value ascending.
     """
-    summary, bound = frequency_summary(df, column, capacity)
-    # Candidates: values whose upper bound reaches the k-th largest lower bound.
-    kth_lower = (
-        summary.orderBy(F.desc("lower")).limit(k).agg(F.min("lower")).first()[0] or 0
-    )
-    cand = summary.where(F.col("lower") + F.lit(bound) >= F.lit(kth_lower)).select(
-        F.col("item").alias(column)
-    )
-    exact = (
-        df.where(F.col(column).isNotNull())
-        .join(cand, column, "left_semi")
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("estimate"))
-    )
-    top = exact.orderBy(F.desc("estimate"), F.asc(column)).limit(k)
-    rows = top.collect()
-    if len(rows) == k and rows[-1]["estimate"] > bound:
-        return top
-    if bound == 0:
-        return top
-    full = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("estimate"))
-    return full.orderBy(F.desc("estimate"), F.asc(column)).limit(k)
+    present = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    candidates = min(10 * k, capacity)
+    sketch = present.agg(F.expr(f"approx_top_k(`{column}`, {candidates}, {capacity})").alias("top"))
+    named = sketch.select(F.explode("top").alias("top")).select(F.col("top.item").alias(column))
+    counts = present.join(F.broadcast(named), column, "left_semi").groupBy(column)
+    return counts.agg(F.count(F.lit(1)).alias("estimate")).orderBy(F.desc("estimate"), F.asc(column)).limit(k)

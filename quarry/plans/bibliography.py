@@ -106,11 +106,11 @@ def top_keyword_authors(articles: DataFrame, proceedings: DataFrame, keyword: st
 
 
 def approx_top_keyword_authors(articles: DataFrame, proceedings: DataFrame, keyword: str = "data",
-                               k: int = 10, capacity: int = 4096) -> DataFrame:
+                               k: int = 10, capacity: int = 65_536) -> DataFrame:
     """Top ``k`` keyword authors from bounded-memory frequency summaries.
 
-    Each partition keeps at most ``capacity`` counters; see ``approx_top_counts`` for the
-    error bound and the exact recount that keeps the answer within it.
+    Each task keeps at most ``capacity`` counters; the candidates are counted exactly, see
+    ``approx_top_counts``.
     """
     return approx_top_counts(keyword_authors(articles, proceedings, keyword), "author", k, capacity).select(
         "author", F.col("estimate").cast("double").alias("publication_count")

@@ -46,6 +46,7 @@ from quarry.operators.profile import (
 from quarry.session import checkpoint, new_work_dir, read_table, spread
 from quarry.sinks.tables import write_replace
 from quarry.sources.json_documents import (
+    list_elements,
     parse_documents,
     report_records,
     result_elements,
@@ -73,7 +74,7 @@ RECORD_TEXT_SCHEMA = (
 )
 
 REACTION_COLUMNS = ["reactionmeddrapt", "reactionmeddraversionpt", "reactionoutcome"]
-REACTION_SCHEMA = "array<struct<" + ", ".join(f"{c}: string" for c in REACTION_COLUMNS) + ">>"
+REACTION_SCHEMA = "struct<" + ", ".join(f"{c}: string" for c in REACTION_COLUMNS) + ">"
 
 
 def _record_fields(records: DataFrame) -> DataFrame:
@@ -100,11 +101,13 @@ def patient_table(records: DataFrame) -> DataFrame:
 
 def reaction_table(records: DataFrame) -> DataFrame:
     """One row per reaction entry: its three fields as text, then the report id. A lone
-    object counts as a one-element list; absent, null or empty lists give no rows."""
+    object counts as a one-element list; absent, null or empty lists give no rows. An element
+    that is not an object gives a row without reaction fields."""
     r = _record_fields(records)
-    entries = F.from_json(F.col("r.patient.reaction"), REACTION_SCHEMA)
+    entries = list_elements(F.col("r.patient.reaction"))
     ex = r.select(*KEYS, F.col("r.safetyreportid").alias("safetyreportid"),
-                  F.posexplode(entries).alias("reaction_pos", "e"))
+                  F.posexplode(entries).alias("reaction_pos", "_element"))
+    ex = ex.withColumn("e", F.from_json("_element", REACTION_SCHEMA))
     return ex.select(*KEYS, "reaction_pos", *[F.col(f"e.{c}").alias(c) for c in REACTION_COLUMNS], "safetyreportid")
 
 

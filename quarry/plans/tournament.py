@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import csv_fields
 from quarry.session import new_work_dir, read_table
 from quarry.sources.csv_lines import headered_rows, typed_columns
 
@@ -46,6 +47,10 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     "soccer_city": ["city_id", "city", "country_id"],
     "penalty_shootout": ["kick_id", "match_no", "team_id", "player_id", "score_goal", "kick_no"],
     "penalty_gk": ["match_no", "team_id", "player_gk"],
+    "coach_mast": ["coach_id", "coach_name"],
+    "team_coaches": ["team_id", "coach_id"],
+    "soccer_team": ["team_id", "team_group", "match_played", "won", "draw", "lost", "goal_for",
+                    "goal_agnst", "goal_diff", "points", "group_position"],
 }
 
 # Typing rule: these columns are dates, these are text kept as written, every other column
@@ -55,7 +60,7 @@ TEXT_COLUMNS = {
     "play_stage", "results", "decided_by", "win_lose", "goal_type", "goal_schedule", "sent_off",
     "play_schedule", "in_out", "player_name", "posi_to_play", "playing_club", "position_id",
     "position_desc", "referee_name", "ass_ref_name", "country_abbr", "country_name", "venue_name",
-    "city", "score_goal",
+    "city", "score_goal", "coach_name", "team_group",
 }
 
 
@@ -320,9 +325,17 @@ def first_half_substitutes(t: Tables) -> DataFrame:
 # --------------------------------------------------------------------------- whole load
 
 
-def table_names(files: DataFrame) -> DataFrame:
-    """Distinct table names (the path part before the first '/')."""
-    return files.select(F.substring_index("path", "/", 1).alias("table_name")).distinct()
+def headers_by_table(files: DataFrame) -> dict[str, list[str]]:
+    """Every table name (the path part before the first '/') with the column names that its
+    files' headers hold, in the order of their first appearance in a header."""
+    names = files.where(F.col("line_no") == 1).select(
+        F.substring_index("path", "/", 1).alias("table_name"),
+        F.posexplode(F.transform(csv_fields("line"), lambda name: F.trim(name))).alias("at", "name"),
+    )
+    columns: dict[str, list[str]] = {}
+    for row in names.groupBy("table_name", "name").agg(F.min("at").alias("at")).orderBy("table_name", "at", "name").collect():
+        columns.setdefault(row.table_name, []).extend([row.name] if row.name else [])
+    return columns
 
 
 def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
@@ -330,7 +343,8 @@ def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
 
     Lines are parsed once into a staging table partitioned by table name; the rows per
     table come from one aggregation over it, and each typed table is written from its own
-    partition. Returns ``(table_name, rows)``.
+    partition. A table whose files hold only headers is written empty. A table without a known
+    column list gets every column that any of its files has. Returns ``(table_name, rows)``.
     """
     spark = files.sparkSession
     stage_dir = f"{out_dir}/_lines"
@@ -339,14 +353,12 @@ def tournament_load(files: DataFrame, out_dir: str) -> DataFrame:
     )
     staged.write.mode("overwrite").partitionBy("table_name").parquet(stage_dir)
     lines = spark.read.parquet(stage_dir)
-    counts = [(r.table_name, r["count"]) for r in lines.groupBy("table_name").count().collect()]
+    headers = headers_by_table(files)
+    loaded = {r.table_name: r["count"] for r in lines.groupBy("table_name").count().collect()}
+    counts = [(name, loaded.get(name, 0)) for name in headers]
     for name, _ in sorted(counts):
         part = lines.where(F.col("table_name") == name)
-        if name in TABLE_COLUMNS:
-            cols = TABLE_COLUMNS[name]
-        else:
-            header = part.select("header").first()["header"]
-            cols = [c for c in header if c]
+        cols = TABLE_COLUMNS.get(name) or headers[name]
         types = {c: column_type(name, c) for c in cols}
         part.select(*typed_columns("header", "fields", cols, types)).write.mode("overwrite").parquet(f"{out_dir}/{name}")
     schema = "table_name string, rows bigint"

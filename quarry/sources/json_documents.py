@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 # or the list longer, which a plain object parse would silently ignore.
 DOCUMENT_LIST_SCHEMA = "array<struct<results: string>>"
 
+# Accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def list_elements(text: Column) -> Column:
+    """The elements of a JSON list as an array of their texts, whatever their kinds; a lone
+    object counts as a one-element list, anything else as NULL."""
+    listed = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).when(text.startswith("["), text)
+    return F.from_json(listed, "array<string>")
+
 
 def _object_text(body: Column) -> Column:
     """True when the text, without surrounding white space, opens and closes an object."""
@@ -32,7 +42,7 @@ def parse_documents(files: DataFrame, name_col: str = "file_name", body_col: str
     array or scalar, trailing text). ``results_text`` is the raw text of the top-level
     ``results`` value. Each body is parsed once.
     """
-    doc = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), DOCUMENT_LIST_SCHEMA)
+    doc = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), DOCUMENT_LIST_SCHEMA, STRICT_JSON)
     parsed = files.select(F.col(name_col).alias("file_name"), doc.alias("_doc"),
                           _object_text(F.col(body_col)).alias("_obj"))
     ok = (F.size("_doc") == 1) & F.get(F.col("_doc"), 0).isNotNull() & F.col("_obj")

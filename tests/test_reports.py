@@ -169,7 +169,5 @@ def test_json_leaves_adaptive_depth(spark):
     # made-up document nested ten objects deep
     doc = '{"a": ' * 10 + '1' + '}' * 10
     df = spark.createDataFrame([(1, doc)], "k int, j string").select("k", F.try_parse_json("j").alias("v"))
-    deep = [r.path for r in json_leaves(df, "v", ["k"], max_depth=None).collect()]
+    deep = [r.path for r in json_leaves(df, "v", ["k"]).collect()]
     assert deep == [".".join(["a"] * 10)]
-    shallow = [r.path for r in json_leaves(df, "v", ["k"], max_depth=3).collect()]
-    assert shallow == [".".join(["a"] * 4)]
