@@ -216,6 +216,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int =
     packed = (
         numbered.filter(short)
         .select("_place", "length", (F.pmod(row_in_part + part, F.lit(blocks))).alias("_block"))
+        .repartition(blocks, "_block")  # a given number is not merged into fewer tasks
         .groupBy("_block")
         .applyInPandas(pack, "_place long, sequence_id long, offset long")
     )
