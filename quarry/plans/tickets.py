@@ -254,7 +254,8 @@ def run_load_audit(spark, data_dir):
     work = new_work_dir(spark, "load_audit")
     coerced = coerce_rows(scan_csv_positional(_feed(spark, data_dir)))
     written, _ = load_ticket_sales(coerced, f"{work}/ticket_sales")
-    return load_audit(coerced, written)
+    load_audit(coerced, written).write.parquet(f"{work}/load_audit")  # stays with the load
+    return spark.read.parquet(f"{work}/load_audit")
 
 
 def _sales(spark, data_dir):

@@ -85,10 +85,15 @@ def unwrap_results(files: DataFrame) -> DataFrame:
     """``(file_name, record_pos, safetyreportid)`` for every element under ``results``.
 
     ``safetyreportid`` is the element's id as text, NULL when absent, null, or when the
-    element is not an object. Repeated ids are kept.
+    element is not an object; a number is written in its shortest decimal form. Repeated ids
+    are kept.
     """
     elems = result_elements(parse_documents(files))
     rid = F.from_json("record_json", "struct<safetyreportid: string>").safetyreportid
+    # The JSON reader writes 10003301.0 as 1.0003301E7.
+    decimal = F.regexp_replace(rid.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    is_number = F.col("record_json").rlike('"safetyreportid":-?[0-9]') & rid.rlike("[.E]")
+    rid = F.when(is_number, F.coalesce(decimal, rid)).otherwise(rid)
     return elems.select("file_name", "record_pos", F.when(F.col("is_object"), rid).alias("safetyreportid"))
 
 

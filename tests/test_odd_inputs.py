@@ -13,7 +13,7 @@ from quarry.plans.bibliography import trigram_search
 from quarry.plans.reports import reaction_table
 from quarry.plans.tournament import load_table, tournament_load
 from quarry.sources.archives import fetch_to_landing, manifest_worklist
-from quarry.sources.json_documents import scan_json_documents
+from quarry.sources.json_documents import scan_json_documents, unwrap_results
 
 
 
@@ -56,6 +56,13 @@ def test_only_standard_json_is_valid(spark, body):
     assert {r.file_name: r.status for r in scan_json_documents(files).collect()} == {"f": "invalid", "g": "ok"}
 
 
+def test_numeric_ids_are_written_as_decimals(spark):
+    ids = ["10003301.0", "12", "1.50", '"1.0"', '"1E5"', "100", "null"]
+    body = '{"results": [' + ", ".join(f'{{"safetyreportid": {i}}}' for i in ids) + "]}"
+    found = unwrap_results(spark.createDataFrame([("f", body)], "file_name string, body string")).orderBy("record_pos")
+    assert [r.safetyreportid for r in found.collect()] == ["10003301", "12", "1.5", "1.0", "1E5", "100", None]
+
+
 def test_objects_are_flattened_at_any_depth(spark):
     deep = 1
     for level in range(12):
