@@ -1,59 +1,42 @@
 """Score texts with a hierarchical Pitman-Yor language model learnt from the collection.
 
-Words are customers of restaurants. Each of the most frequent words has a restaurant for the
-words that follow it, and so has the class of all other words; these context restaurants share
-one parent, which backs off to a uniform choice. How the customers sit at tables is sampled by
-Gibbs sweeps, and the predictive probabilities are averaged over the samples. Words that are
-not among the most frequent share one more restaurant, in which every word of the training
-texts has its own probability and new words have the probability of a new table.
-
-The probabilities over all words of the training texts and one event "any new word" sum to 1
-after every context. The table of word counts grows with the collection and is never gathered:
-batches of texts ask for the counts of their own words.
+Words are customers of restaurants: every word of the training texts has a restaurant for the
+words that follow it. Words that occur more than ``ROOM`` times have several, told apart by the
+word before them, so that no restaurant outgrows a task. Restaurants are dealt into blocks by
+hash. Those of a block share a parent, which backs off to an add-one estimate over single words.
+Gibbs sweeps in each block sample how the customers sit at tables, and the predictive
+probabilities are averaged over the samples. After every context, the probabilities of all words
+of the training texts and of one event "any new word" sum to 1.
+
+Nothing that grows with the collection is gathered, apart from the list of words that need several
+restaurants, at most one for every ``ROOM`` words of text. Batches of texts ask the blocks about
+their own distinct words and pairs, and get one answer for each, in the order asked.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import split_words
-from quarry.session import checkpoint, read_table
+from quarry.llm.words import WordHashes, mix, split_words
+from quarry.session import new_work_dir, read_table
 
-CONTEXTS = 255
 SWEEPS, BURN_IN = 12, 4
 STRENGTH = 1.0
-# Texts whose words are looked up together; at most 2**12 neighbouring rows.
-BATCH_BITS = 12
+# Occurrences after which a word gets one more restaurant.
+ROOM = 1 << 21
+# Bytes of text for each block of restaurants.
+BLOCK_BYTES = 1 << 24
+# Neighbouring texts that ask together: at most 2**13.
+BATCH_BITS = 13
 END = b""
-
-
-@dataclass(frozen=True)
-class Model:
-    """What scoring needs besides the counts of single words; its size is bounded."""
-
-    classes: dict[bytes, int]
-    log_follow: np.ndarray
-    train_tokens: int
-    distinct_tokens: int
-    rare_tokens: int
-    rare_words: int
-    rare_discount: float
-
-    def base_logs(self, counts: np.ndarray) -> np.ndarray:
-        """Add-one estimate over single tokens."""
-        return np.log10((counts + 1) / (self.train_tokens + self.distinct_tokens + 1))
-
-    def rare_logs(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of each word in the restaurant of rare words; 0 counts as any new word."""
-        new = STRENGTH + self.rare_discount * self.rare_words
-        return np.log10(np.where(counts > 0, counts - self.rare_discount, new) / (STRENGTH + self.rare_tokens))
+LOW, HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
+ASK = "block long, batch long, keys binary, n binary"
 
 
 def discount(ones: float, twos: float) -> float:
@@ -80,100 +63,166 @@ def seat(customers: np.ndarray, pull: np.ndarray, off: float, random: np.random.
     return tables
 
 
-def follow_probabilities(counts: np.ndarray, sweeps: int = SWEEPS, burn_in: int = BURN_IN, seed: int = 1) -> np.ndarray:
-    """Averaged predictive probability of each class (column) after each class (row).
+def follow_probabilities(
+    house: np.ndarray, dish: np.ndarray, customers: np.ndarray, sweeps: int = SWEEPS, burn_in: int = BURN_IN, seed: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """``own, back`` per pair of a restaurant and a dish, both numbered from 0: the dish has
+    probability ``own + back * base`` there, ``base`` being its estimate as a single word.
 
-    A Gibbs sweep reseats every dish of every context restaurant given all other tables and
-    the parent; each table sends one customer to the parent, whose dishes are then reseated.
+    A Gibbs sweep reseats every dish of every restaurant given all other tables and the parent;
+    each table sends one customer to the parent, whose dishes are then reseated. While seating,
+    the share of a dish in the block stands for ``base``.
     """
     random = np.random.default_rng(seed)
-    size = len(counts)
-    off = discount(int((counts == 1).sum()), int((counts == 2).sum()))
-    tables = (counts > 0).astype(np.int64)
-    shared = np.full(size, 1 / size)
-    total = np.zeros((size, size))
+    size = STRENGTH + np.bincount(house, customers)
+    usual = np.bincount(dish, customers) / max(customers.sum(), 1)
+    off = discount((customers == 1).sum(), (customers == 2).sum())
+    tables, shared = (customers > 0).astype(np.int64), usual
+    above = (usual > 0).astype(np.int64)
+    own, back = np.zeros(len(house)), np.zeros(len(size))
     for sweep in range(sweeps):
-        others = tables.sum(axis=1, keepdims=True) - tables
-        pull = (STRENGTH + off * others) * shared
-        tables = seat(counts.ravel(), pull.ravel(), off, random).reshape(size, size)
-        sent = tables.sum(axis=0)
-        above = np.minimum(sent, 1)
-        above = seat(sent, (STRENGTH + off * (above.sum() - above)) / size, off, random)
-        shared = (sent - off * above + (STRENGTH + off * above.sum()) / size) / (STRENGTH + sent.sum())
+        others = np.bincount(house, tables)[house] - tables
+        tables = seat(customers, (STRENGTH + off * others) * shared[dish], off, random)
+        sent = np.bincount(dish, tables).astype(np.int64)
+        above_off = discount((sent == 1).sum(), (sent == 2).sum())
+        above = seat(sent, (STRENGTH + above_off * (above.sum() - above)) * usual, above_off, random)
+        kept = (sent - above_off * above) / (STRENGTH + sent.sum())
+        rest = (STRENGTH + above_off * above.sum()) / (STRENGTH + sent.sum())
+        shared = kept + rest * usual
         if sweep >= burn_in:
-            back = STRENGTH + off * tables.sum(axis=1, keepdims=True)
-            total += (counts - off * tables + back * shared) / (STRENGTH + counts.sum(axis=1, keepdims=True))
-    return total / (sweeps - burn_in)
+            down = (STRENGTH + off * np.bincount(house, tables)) / size
+            own += (customers - off * tables) / size[house] + down[house] * kept[dish]
+            back += down * rest
+    return own / (sweeps - burn_in), back[house] / (sweeps - burn_in)
 
 
-def batch_words(docs: DataFrame) -> DataFrame:
-    """``batch, word, n``: the distinct words of each batch of texts and how often the
-    training texts among them hold the word. Every text ends with the empty word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, Counter] = defaultdict(Counter)
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)
-            for number, held_out, text in rows:
-                words = split_words(text.as_py() or b"")
-                words.append(END)
-                if held_out:
-                    found[number].update(dict.fromkeys(words, 0))
-                else:
-                    found[number].update(words)
-            for number, words in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(words), number)),
-                        pa.array(list(words), pa.binary()),
-                        pa.array(list(words.values()), pa.int64()),
-                    ],
-                    names=["batch", "word", "n"],
-                )
-
-    return docs.select("batch", "held_out", "text").mapInArrow(count, "batch long, word binary, n long")
-
-
-def count_followers(docs: DataFrame, classes: dict[bytes, int]) -> np.ndarray:
-    """How often each class follows each other one in the training texts."""
-    size = len(classes) + 1
-    classes = docs.sparkSession.sparkContext.broadcast(classes)
+def to_bytes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+
+
+def hash_texts(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each text closed by an end, and the texts' lengths."""
+    found = [hashes.of([*split_words(text or b""), END]) for text in texts]
+    return np.concatenate(found), np.array([len(words) for words in found])
+
+
+def block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    return ((hashes >> HALF) * np.uint64(blocks)) >> HALF
+
+
+def distinct_words(words: np.ndarray, blocks: int, _: None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block and key of each distinct word, by block, and where each word stands among them."""
+    keys, place = np.unique(words, return_inverse=True)
+    return block_of(keys, blocks), keys, place
+
+
+def distinct_pairs(words: np.ndarray, blocks: int, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for pairs of a context and a word; half of a key tells the context, half the word.
+
+    ``often`` has a row ``hash, restaurants`` for each word with several, sorted by hash.
+    """
+    end = WordHashes().of([END])
+    before = np.concatenate([end, words[:-1]])
+    context = mix(before)
+    if len(often):
+        at = np.minimum(np.searchsorted(often[:, 0], before), len(often) - 1)
+        split = np.flatnonzero((often[at, 0] == before) & (before != end[0]))
+        earlier = np.concatenate([end, before[:-1]])[split]
+        context[split] = mix(before[split] + mix(earlier) % often[at[split], 1])
+    _, first, place = np.unique(mix(context) + words, return_index=True, return_inverse=True)
+    block, keys = block_of(context[first], blocks), (context[first] << HALF) | (words[first] & LOW)
+    order = np.lexsort((keys, block))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    return block[order], keys[order], rank[place]
+
+
+def ask(docs: DataFrame, blocks: int, distinct, often: np.ndarray | None = None) -> DataFrame:
+    """One row per batch of texts and block: the distinct keys, and how often each occurs in the
+    training texts of the batch."""
+    def rows(number: int, held_out: list[bool], texts: list[bytes | None], hashes: WordHashes) -> pa.RecordBatch:
+        words, lengths = hash_texts(texts, hashes)
+        block, keys, place = distinct(words, blocks, often)
+        trained = np.repeat(~np.array(held_out), lengths)
+        n = np.bincount(place[trained], minlength=len(keys)).astype(np.uint64)
+        starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
+        stops = [*starts[1:], len(keys)]
+        steps = [np.diff(keys[a:b], prepend=np.uint64(0)) for a, b in zip(starts, stops, strict=True)]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(block[starts].astype(np.int64)),
+                pa.array(np.full(len(starts), number)),
+                pa.array([to_bytes(step) for step in steps], pa.binary()),
+                pa.array([to_bytes(n[a:b]) for a, b in zip(starts, stops, strict=True)], pa.binary()),
+            ],
+            names=["block", "batch", "keys", "n"],
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pairs = classes.value, np.zeros(size * size, dtype=np.int64)
+        hashes, number, held_out, texts = WordHashes(), None, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                steps = []
-                for text in batch.column(0).slice(at, 500):
-                    row = [known.get(word, size - 1) for word in split_words(text.as_py() or b"")]
-                    row = np.array([0, *row, 0])
-                    steps.append(row[:-1] * size + row[1:])
-                pairs += np.bincount(np.concatenate(steps), minlength=size * size)
-        at = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], names=["pair", "n"])
-
-    counted = docs.filter(~F.col("held_out")).select("text").mapInArrow(count, "pair long, n long")
-    pairs = np.zeros(size * size, dtype=np.int64)
-    for pair, n in counted.groupBy("pair").agg(F.sum("n")).collect():  # at most size * size rows
-        pairs[pair] = n
-    return pairs.reshape(size, size)
-
-
-def train(docs: DataFrame, counts: DataFrame, contexts: int = CONTEXTS) -> Model:
-    """Fit the model to the training texts, given the ``word, n`` counts of all of them."""
-    seen = counts.filter("n > 0")
-    frequent = seen.filter(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(contexts).collect()
-    classes = {END: 0} | {bytes(word): 1 + at for at, (word, _) in enumerate(frequent)}
-    rare = ~F.col("word").isin(*[F.lit(bytes(word)) for word in classes])
-    total = seen.agg(
-        F.coalesce(F.sum("n"), F.lit(0)),
-        F.count("*"),
-        F.coalesce(F.sum(F.when(rare, F.col("n"))), F.lit(0)),
-        F.count(F.when(rare, 1)),
-        F.count(F.when(rare & (F.col("n") == 1), 1)),
-        F.count(F.when(rare & (F.col("n") == 2), 1)),
-    ).first()
-    follow = np.log10(follow_probabilities(count_followers(docs, classes)))
-    return Model(classes, follow, *total[:4], discount(*total[4:]))
+            for own, held, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if own != number and texts:
+                    yield rows(number, held_out, texts, hashes)
+                    held_out, texts = [], []
+                number = own
+                held_out.append(held)
+                texts.append(text)
+        if texts:
+            yield rows(number, held_out, texts, hashes)
+
+    return docs.select("batch", "held_out", "text").mapInArrow(count, ASK)
+
+
+def merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of a block with their counts, the place of each asked key among them, and
+    where the askers' keys end."""
+    keys = [from_bytes(data, np.uint64).cumsum(dtype=np.uint64) for data in asked.column("keys").to_pylist()]
+    n = np.concatenate([from_bytes(data, np.uint64) for data in asked.column("n").to_pylist()])
+    ends = np.cumsum([len(own) for own in keys])[:-1]
+    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, np.bincount(place, n).astype(np.int64), place, ends
+
+
+def answer_words(asked: pa.Table) -> pa.Table:
+    """Counts of the asked words; the first row also has the totals and frequent words of the block."""
+    keys, n, place, ends = merge(asked)
+    many = n >= ROOM
+    often = np.stack([keys[many], 1 + n[many].astype(np.uint64) // np.uint64(ROOM)], axis=1)
+    rest = [0] * (asked.num_rows - 1)
+    return pa.table(
+        {
+            "batch": asked.column("batch"),
+            "block": asked.column("block"),
+            "answer": pa.array([to_bytes(part) for part in np.split(n[place], ends)], pa.binary()),
+            "tokens": pa.array([int(n.sum()), *rest], pa.int64()),
+            "words": pa.array([int((n > 0).sum()), *rest], pa.int64()),
+            "often": pa.array([often.tobytes(), *[b""] * len(rest)], pa.binary()),
+        }
+    )
+
+
+def answer_pairs(asked: pa.Table) -> pa.Table:
+    """Binary logarithms of ``own`` and ``back`` of the asked pairs, in half precision."""
+    keys, n, place, ends = merge(asked)
+    house = np.unique(keys >> HALF, return_inverse=True)[1]
+    dish = np.unique(keys & LOW, return_inverse=True)[1]
+    with np.errstate(divide="ignore"):
+        logs = np.log2(np.stack(follow_probabilities(house, dish, n), axis=1)).astype(np.float16)
+    parts = np.split(logs[place], ends)
+    return pa.table(
+        {
+            "batch": asked.column("batch"),
+            "block": asked.column("block"),
+            "answer": pa.array([to_bytes(part) for part in parts], pa.binary()),
+        }
+    )
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -185,6 +234,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` (add-one estimate of single tokens), ``score`` and ``perplexity`` per token.
     Null and empty texts hold the end alone. A null ``held_out`` counts as false.
     """
+    spark = docs.sparkSession
     batch = F.shiftrightunsigned(F.monotonically_increasing_id(), BATCH_BITS)
     docs = docs.select(
         "doc_id",
@@ -192,43 +242,46 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.col("text").cast("binary").alias("text"),
         batch.alias("batch"),
     )
-    asked = batch_words(docs)
-    counts = checkpoint(asked.groupBy("word").agg(F.sum("n").alias("n")))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, counts))
-
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        of = model.value
-        seen = words.column("n").to_numpy()
-        places = {word: at for at, word in enumerate(words.column("word").to_pylist())}
-        rare_class = len(of.classes)
-        classes = np.array([of.classes.get(word, rare_class) for word in places])
-        base, rare = of.base_logs(seen), np.where(classes == rare_class, of.rare_logs(seen), 0.0)
-        tokens, known, base_scores, scores = [], [], [], []
-        for text in texts.column("text"):
-            split = split_words(text.as_py() or b"")
-            split.append(END)
-            at = np.fromiter(map(places.__getitem__, split), dtype=np.int64, count=len(split))
-            row = classes[at]
-            tokens.append(len(at))
-            known.append(int((seen[at] > 0).sum()))
-            base_scores.append(float(base[at].sum()))
-            before = np.concatenate([[0], row[:-1]])
-            scores.append(float(of.log_follow[before, row].sum() + rare[at].sum()))
-        scores = np.array(scores)
+    blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    path = f"{new_work_dir(spark, 'word_counts')}/answers"
+    answer = "batch long, block long, answer binary"
+    ask(docs, blocks, distinct_words).groupBy("block").applyInArrow(
+        answer_words, f"{answer}, tokens long, words long, often binary"
+    ).write.parquet(path)
+    counts = spark.read.parquet(path)
+    total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    often = b"".join(bytes(row[0]) for row in counts.filter(F.octet_length("often") > 0).select("often").collect())
+    often = np.frombuffer(often, np.uint64).reshape(-1, 2)
+    often = often[np.argsort(often[:, 0])]
+    follow = ask(docs, blocks, distinct_pairs, often).groupBy("block").applyInArrow(answer_pairs, answer)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, lengths = hash_texts(texts.column("text").to_pylist(), WordHashes())
+        answers = answers.sort_by("block")
+        of_words = answers.filter(pc.invert(answers.column("paired"))).column("answer").to_pylist()
+        of_pairs = answers.filter(answers.column("paired")).column("answer").to_pylist()
+        n = np.concatenate([from_bytes(data, np.int64) for data in of_words])[distinct_words(words, blocks)[2]]
+        logs = np.concatenate([from_bytes(data, np.uint32).view(np.float16).reshape(-1, 2) for data in of_pairs])
+        own, back = np.exp2(logs[distinct_pairs(words, blocks, often)[2]].astype(np.float64)).T
+        base = (n + 1) / (total + distinct + 1)
+        starts = np.cumsum(lengths) - lengths
+        scores = np.add.reduceat(np.log10(own + back * base), starts)
         return pa.table(
             {
                 "doc_id": texts.column("doc_id"),
                 "held_out": texts.column("held_out"),
-                "n_tokens": pa.array(tokens, pa.int64()),
-                "n_known": pa.array(known, pa.int64()),
-                "train_tokens": pa.array(np.full(len(tokens), of.train_tokens)),
-                "base_score": pa.array(base_scores, pa.float64()),
+                "n_tokens": pa.array(lengths, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
+                "train_tokens": pa.array(np.full(len(lengths), total), pa.int64()),
+                "base_score": pa.array(np.add.reduceat(np.log10(base), starts)),
                 "score": pa.array(scores),
-                "perplexity": pa.array(10 ** (-scores / np.array(tokens))),
+                "perplexity": pa.array(10 ** (-scores / lengths)),
             }
         )
 
-    answers = asked.select("batch", "word").distinct().join(counts, "word")
+    answers = counts.select("batch", "block", "answer", F.lit(False).alias("paired")).union(
+        follow.select("*", F.lit(True))
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.groupBy("batch")

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.language_model import END, Model, follow_probabilities, run_text_scores, score_texts
+from quarry.llm.language_model import (
+    END,
+    distinct_pairs,
+    follow_probabilities,
+    hash_texts,
+    run_text_scores,
+    score_texts,
+)
+from quarry.llm.words import WordHashes
 
 
 def words(text):
@@ -39,12 +47,22 @@ def test_probabilities_sum_to_one():
     random = np.random.default_rng(4)
     counts = random.poisson(random.gamma(0.3, 20, (12, 12)))
     counts[3] = 0
-    follow = follow_probabilities(counts)
-    assert follow.sum(axis=1) == pytest.approx(np.ones(12))
+    house, dish = np.indices(counts.shape).reshape(2, -1)
+    own, back = follow_probabilities(house, dish, counts.ravel())
+    base = random.dirichlet(np.ones(13))  # the last one is any new word, which no restaurant has served
+    follow = (own + back * base[dish]).reshape(12, 12)
     assert (follow > 0).all()
-    model = Model({}, follow, 100, 30, 60, 3, 0.4)
-    rare = np.array([50, 9, 1])
-    assert (10 ** model.rare_logs(rare)).sum() + 10 ** model.rare_logs(np.array([0]))[0] == pytest.approx(1)
+    assert follow.sum(axis=1) + back.reshape(12, 12)[:, 0] * base[12] == pytest.approx(np.ones(12))
+
+
+def test_frequent_words_have_a_restaurant_for_each_class_of_earlier_words():
+    texts = [b"a the x", b"b the x", b"c the x", b"d the x", b"e the x", b"the x", b"the x"]
+    words, _ = hash_texts(texts, WordHashes())
+    the, x = WordHashes().of([b"the", b"x"])
+    plain = distinct_pairs(words, 5, np.zeros((0, 2), np.uint64))[2][words == x]
+    split = distinct_pairs(words, 5, np.array([[the, 1000]], np.uint64))[2][words == x]
+    assert len(set(plain)) == 1
+    assert len(set(split)) == 6 and split[5] == split[6]
 
 
 def test_order_of_frequent_words_counts(spark):
