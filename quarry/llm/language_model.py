@@ -3,7 +3,7 @@
 Words are customers of restaurants: every word of the training texts has a restaurant for the
 words that follow it. Words that occur more than ``ROOM`` times have several, told apart by the
 word before them, so that no restaurant outgrows a task. Restaurants are dealt into blocks by
-hash. Those of a block share a parent, which backs off to an add-one estimate over single words.
+hash. Those of a block share a parent, which backs off to one restaurant of all single words.
 Gibbs sweeps in each block sample how the customers sit at tables, and the predictive
 probabilities are averaged over the samples. After every context, the probabilities of all words
 of the training texts and of one event "any new word" sum to 1.
@@ -96,6 +96,12 @@ def follow_probabilities(
     return own / (sweeps - burn_in), back[house] / (sweeps - burn_in)
 
 
+def single_words(n: np.ndarray, total: int, distinct: int, off: float) -> np.ndarray:
+    """Probability of words that occur ``n`` times in the restaurant of all single words, where
+    each has one table; any new word, with ``n`` 0, opens another."""
+    return np.where(n > 0, n - off, STRENGTH + off * distinct) / (STRENGTH + total)
+
+
 def to_bytes(values: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, which compresses well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -203,6 +209,8 @@ def answer_words(asked: pa.Table) -> pa.Table:
             "answer": pa.array([to_bytes(part) for part in np.split(n[place], ends)], pa.binary()),
             "tokens": pa.array([int(n.sum()), *rest], pa.int64()),
             "words": pa.array([int((n > 0).sum()), *rest], pa.int64()),
+            "once": pa.array([int((n == 1).sum()), *rest], pa.int64()),
+            "twice": pa.array([int((n == 2).sum()), *rest], pa.int64()),
             "often": pa.array([often.tobytes(), *[b""] * len(rest)], pa.binary()),
         }
     )
@@ -246,10 +254,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     path = f"{new_work_dir(spark, 'word_counts')}/answers"
     answer = "batch long, block long, answer binary"
     ask(docs, blocks, distinct_words).groupBy("block").applyInArrow(
-        answer_words, f"{answer}, tokens long, words long, often binary"
+        answer_words, f"{answer}, tokens long, words long, once long, twice long, often binary"
     ).write.parquet(path)
     counts = spark.read.parquet(path)
-    total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "words", "once", "twice")]
+    total, distinct, once, twice = counts.agg(*sums).first()
     often = b"".join(bytes(row[0]) for row in counts.filter(F.octet_length("often") > 0).select("often").collect())
     often = np.frombuffer(often, np.uint64).reshape(-1, 2)
     often = often[np.argsort(often[:, 0])]
@@ -263,9 +272,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         n = np.concatenate([from_bytes(data, np.int64) for data in of_words])[distinct_words(words, blocks)[2]]
         logs = np.concatenate([from_bytes(data, np.uint32).view(np.float16).reshape(-1, 2) for data in of_pairs])
         own, back = np.exp2(logs[distinct_pairs(words, blocks, often)[2]].astype(np.float64)).T
-        base = (n + 1) / (total + distinct + 1)
+        base, single = (n + 1) / (total + distinct + 1), single_words(n, total, distinct, discount(once, twice))
         starts = np.cumsum(lengths) - lengths
-        scores = np.add.reduceat(np.log10(own + back * base), starts)
+        scores = np.add.reduceat(np.log10(own + back * single), starts)
         return pa.table(
             {
                 "doc_id": texts.column("doc_id"),

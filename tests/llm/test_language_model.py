@@ -13,6 +13,7 @@ from quarry.llm.language_model import (
     hash_texts,
     run_text_scores,
     score_texts,
+    single_words,
 )
 from quarry.llm.words import WordHashes
 
@@ -49,7 +50,9 @@ def test_probabilities_sum_to_one():
     counts[3] = 0
     house, dish = np.indices(counts.shape).reshape(2, -1)
     own, back = follow_probabilities(house, dish, counts.ravel())
-    base = random.dirichlet(np.ones(13))  # the last one is any new word, which no restaurant has served
+    single = np.array([50, 9, 1, 1, 1, 2, 2, 3, 7, 8, 9, 7, 0])  # the last one is any new word
+    base = single_words(single, 100, 12, 0.4)
+    assert base.sum() == pytest.approx(1)
     follow = (own + back * base[dish]).reshape(12, 12)
     assert (follow > 0).all()
     assert follow.sum(axis=1) + back.reshape(12, 12)[:, 0] * base[12] == pytest.approx(np.ones(12))
