@@ -32,8 +32,10 @@ STRENGTH = 1.0
 ROOM = 1 << 21
 # Bytes of text for each block of restaurants.
 BLOCK_BYTES = 1 << 24
-# Neighbouring texts that ask together: at most 2**13.
-BATCH_BITS = 13
+# Neighbouring texts that ask together: at most 2**12.
+BATCH_BITS = 12
+# Words whose hashes a task remembers.
+REMEMBERED = 1 << 18
 END = b""
 LOW, HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 ASK = "block long, batch long, keys binary, n binary"
@@ -171,7 +173,7 @@ def ask(docs: DataFrame, blocks: int, distinct, often: np.ndarray | None = None)
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number, held_out, texts = WordHashes(), None, [], []
+        hashes, number, held_out, texts = WordHashes(REMEMBERED), None, [], []
         for batch in batches:
             for own, held, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if own != number and texts:
@@ -265,7 +267,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     follow = ask(docs, blocks, distinct_pairs, often).groupBy("block").applyInArrow(answer_pairs, answer)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words, lengths = hash_texts(texts.column("text").to_pylist(), WordHashes())
+        words, lengths = hash_texts(texts.column("text").to_pylist(), WordHashes(REMEMBERED))
         answers = answers.sort_by("block")
         of_words = answers.filter(pc.invert(answers.column("paired"))).column("answer").to_pylist()
         of_pairs = answers.filter(answers.column("paired")).column("answer").to_pylist()
