@@ -143,7 +143,11 @@ def distinct_pairs(words: np.ndarray, blocks: int, often: np.ndarray) -> tuple[n
         split = np.flatnonzero((often[at, 0] == before) & (before != end[0]))
         earlier = np.concatenate([end, before[:-1]])[split]
         context[split] = mix(before[split] + mix(earlier) % often[at[split], 1])
-    _, first, place = np.unique(mix(context) + words, return_index=True, return_inverse=True)
+    pairs = mix(context) + words
+    by_pair = np.argsort(pairs)
+    new = np.diff(pairs[by_pair], prepend=~pairs[by_pair[:1]]) != 0
+    first, place = by_pair[new], np.empty(len(pairs), dtype=np.int64)
+    place[by_pair] = np.cumsum(new) - 1
     block, keys = block_of(context[first], blocks), (context[first] << HALF) | (words[first] & LOW)
     order = np.lexsort((keys, block))
     rank = np.empty(len(order), dtype=np.int64)
