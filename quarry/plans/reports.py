@@ -74,6 +74,11 @@ RECORD_TEXT_SCHEMA = (
 )
 
 REACTION_COLUMNS = ["reactionmeddrapt", "reactionmeddraversionpt", "reactionoutcome"]
+# Members whose numbers the patient and reaction tables show as written.
+WRITTEN_NUMBERS = [
+    "patientonsetage", "patientonsetageunit", "patientweight", "patientsex", "patientagegroup",
+    "narrativeincludeclinical", "patientdeathdateformat", "patientdeathdate", *REACTION_COLUMNS,
+]
 REACTION_SCHEMA = "struct<" + ", ".join(f"{c}: string" for c in REACTION_COLUMNS) + ">"
 
 
@@ -310,7 +315,7 @@ def nested_etl(files: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = files.sparkSession
     docs_path = f"{out_dir}/_documents"
-    parse_documents(files).write.mode("overwrite").parquet(docs_path)
+    parse_documents(files, as_text=WRITTEN_NUMBERS).write.mode("overwrite").parquet(docs_path)
     docs = spark.read.parquet(docs_path)
     failed = docs.select("file_name", "status").join(results_status(docs), "file_name", "left").where(
         (F.col("status") != "ok") | (F.col("results_status") != "ok")
@@ -362,12 +367,12 @@ def run_unwrap_results(spark, data_dir):
 
 def run_patient_table(spark, data_dir):
     """One row per report record with the nine patient fields as text."""
-    return patient_table(_records(spark, data_dir))
+    return patient_table(report_records(_files(spark, data_dir), WRITTEN_NUMBERS))
 
 
 def run_reaction_table(spark, data_dir):
     """One row per reaction entry of each report record."""
-    return reaction_table(_records(spark, data_dir))
+    return reaction_table(report_records(_files(spark, data_dir), WRITTEN_NUMBERS))
 
 
 def run_drug_table(spark, data_dir):

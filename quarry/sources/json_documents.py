@@ -10,6 +10,8 @@ record and a number in another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,26 @@ def _object_text(body: Column) -> Column:
     return body.rlike(r"(?s)^\s*\{.*\}\s*$")
 
 
-def parse_documents(files: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
+def numbers_as_text(body: Column, members: Sequence[str]) -> Column:
+    """JSON text in which the numbers of the named members are strings, digit for digit; the
+    JSON reader would write 70.50 as 70.5. Inside a string, quotes are escaped, so the pattern
+    of a member cannot match there."""
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+    named = "|".join(members)
+    return F.regexp_replace(body, rf'(?<!\\)"({named})"\s*+:\s*+({number})(?=\s*+[,}}])', '"$1":"$2"')
+
+
+def parse_documents(files: DataFrame, name_col: str = "file_name", body_col: str = "body",
+                    as_text: Sequence[str] = ()) -> DataFrame:
     """One row per input row: ``(file_name, status, results_text)``.
 
     ``status`` is ``ok`` when the body, ignoring surrounding white space, is exactly one JSON
     value whose top level is an object, and ``invalid`` otherwise (truncated text, a top-level
     array or scalar, trailing text). ``results_text`` is the raw text of the top-level
-    ``results`` value. Each body is parsed once.
+    ``results`` value. Each body is parsed once. Numbers of the members ``as_text`` become strings.
     """
-    doc = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), DOCUMENT_LIST_SCHEMA, STRICT_JSON)
+    body = numbers_as_text(F.col(body_col), as_text) if as_text else F.col(body_col)
+    doc = F.from_json(F.concat(F.lit("["), body, F.lit("]")), DOCUMENT_LIST_SCHEMA, STRICT_JSON)
     parsed = files.select(F.col(name_col).alias("file_name"), doc.alias("_doc"),
                           _object_text(F.col(body_col)).alias("_obj"))
     ok = (F.size("_doc") == 1) & F.get(F.col("_doc"), 0).isNotNull() & F.col("_obj")
@@ -97,7 +110,7 @@ def unwrap_results(files: DataFrame) -> DataFrame:
     return elems.select("file_name", "record_pos", F.when(F.col("is_object"), rid).alias("safetyreportid"))
 
 
-def report_records(files: DataFrame) -> DataFrame:
+def report_records(files: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
     """The object elements of ``results`` in valid documents:
-    ``(file_name, record_pos, record_json)``."""
-    return result_elements(parse_documents(files)).where("is_object").select("file_name", "record_pos", "record_json")
+    ``(file_name, record_pos, record_json)``; ``as_text`` as in ``parse_documents``."""
+    return result_elements(parse_documents(files, as_text=as_text)).where("is_object").select("file_name", "record_pos", "record_json")

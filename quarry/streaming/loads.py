@@ -185,7 +185,7 @@ def report_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     ``out_dir/patient``, ``out_dir/reaction`` and ``out_dir/drug_raw``.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        docs = _write_batch(parse_documents(batch), f"{out_dir}/_documents", batch_id)
+        docs = _write_batch(parse_documents(batch, as_text=reports.WRITTEN_NUMBERS), f"{out_dir}/_documents", batch_id)
         failed = docs.select("file_name", "status").join(results_status(docs), "file_name", "left").where(
             (F.col("status") != "ok") | (F.col("results_status") != "ok"))
         _write_batch(failed, f"{out_dir}/documents_failed", batch_id)

@@ -171,3 +171,17 @@ def test_json_leaves_adaptive_depth(spark):
     df = spark.createDataFrame([(1, doc)], "k int, j string").select("k", F.try_parse_json("j").alias("v"))
     deep = [r.path for r in json_leaves(df, "v", ["k"]).collect()]
     assert deep == [".".join(["a"] * 10)]
+
+
+def test_numbers_are_kept_as_written(spark):
+    # Made-up report with numbers that a JSON reader would write differently.
+    body = (r'{"results": [{"safetyreportid": "1", "patient": {"patientweight": 70.50, "patientonsetage":12345678.9,'
+            r' "summary": {"narrativeincludeclinical": "said \"patientweight\": 1.50, then"},'
+            r' "reaction": [{"reactionmeddrapt": "x", "reactionmeddraversionpt": 23.10}]}}]}')
+    rows = spark.createDataFrame([("a.json", body), ("b.json", '{"results": [{"patientweight": 07}]}')],
+                                 "file_name string, body string")
+    records = report_records(rows, reports.WRITTEN_NUMBERS)
+    (patient,) = reports.patient_table(records).collect()
+    assert (patient.patientweight, patient.patientonsetage) == ("70.50", "12345678.9")
+    assert patient.summary == 'said "patientweight": 1.50, then'
+    assert reports.reaction_table(records).first().reactionmeddraversionpt == "23.10"
