@@ -56,9 +56,9 @@ REPORT_HEADING = "Here are the most popular tickets in the past month:"
 DEFAULT_AS_OF = dt.datetime(2026, 4, 15, 12, 0, 0)
 
 
-def scan_csv_positional(feed: DataFrame) -> DataFrame:
+def scan_csv_positional(feed: DataFrame, keep_line: bool = False) -> DataFrame:
     """Ticket lines as ten text columns (see ``quarry.sources.csv_lines``)."""
-    return _scan_positional(feed, TICKET_FIELDS)
+    return _scan_positional(feed, TICKET_FIELDS, keep_line=keep_line)
 
 
 def coerce_rows(raw: DataFrame) -> DataFrame:
@@ -97,6 +97,11 @@ def coerce_rows(raw: DataFrame) -> DataFrame:
     return staged.select(*keep, "accepted", "reasons", *typed)
 
 
+def rejected_lines(coerced: DataFrame) -> DataFrame:
+    """Rejected lines with their raw text and reasons; ``coerced`` must have kept ``line``."""
+    return coerced.where(~F.col("accepted")).select("feed_file", "line_no", "reasons", "line")
+
+
 def accepted_rows(coerced: DataFrame) -> DataFrame:
     return coerced.where(F.col("accepted"))
 
@@ -193,21 +198,17 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
     """The whole ticket job.
 
     Creates ``ticket_sales`` if missing, validates the feed, sets rejected lines aside with
-    their reasons, appends only new ticket ids, audits the counts and reports the most
-    popular events. A failed load is recorded and the report still runs over what the
+    their text and reasons, appends only new ticket ids, audits the counts and reports the most
+    popular events. Rejects, audit and report text are stored under ``rejects_path``. A failed load is recorded and the report still runs over what the
     table holds. Running it again over the same feed writes nothing new.
     """
     spark = feed.sparkSession
     ensure_keyed_table(spark, table_path, TICKET_SCHEMA, "ticket_id")
-    coerced = coerce_rows(scan_csv_positional(feed))
+    coerced = coerce_rows(scan_csv_positional(feed, keep_line=True))
     staged_path = f"{rejects_path}/_staged"
     coerced.write.mode("overwrite").parquet(staged_path)
     staged = spread(spark.read.parquet(staged_path))
-    raw_lines = feed.select("feed_file", "line_no", "line").dropDuplicates(["feed_file", "line_no"])
-    rejected = staged.where(~F.col("accepted")).select("feed_file", "line_no", "reasons").join(
-        raw_lines, ["feed_file", "line_no"], "left"
-    )
-    rejected.write.mode("append").parquet(f"{rejects_path}/rejected")
+    rejected_lines(staged).write.mode("append").parquet(f"{rejects_path}/rejected")
     error = None
     try:
         written, table = load_ticket_sales(staged, table_path)
@@ -216,10 +217,13 @@ def ticket_etl(feed: DataFrame, table_path: str, rejects_path: str,
         spark.createDataFrame([(error,)], "error string").write.mode("append").parquet(f"{rejects_path}/load_errors")
         table = spark.table(keyed_table_name(table_path))
     audit = load_audit(staged, written)
+    audit.write.mode("append").parquet(f"{rejects_path}/audit")
     popular = popular_events(table, as_of)
+    report = popular_events_text(popular)
+    report.write.mode("overwrite").text(f"{rejects_path}/report")
     return {
         "popular": popular,
-        "report": popular_events_text(popular),
+        "report": report,
         "audit": audit,
         "error": error,
     }
@@ -238,8 +242,11 @@ def run_scan_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_coerce_rows(spark, data_dir):
-    """Ticket lines typed field by field, each accepted or rejected with the fields that failed."""
-    return coerce_rows(scan_csv_positional(_feed(spark, data_dir)))
+    """Ticket lines typed field by field, each accepted or rejected with the fields that failed;
+    rejected lines are stored with their text in the run's folder."""
+    coerced = coerce_rows(scan_csv_positional(_feed(spark, data_dir), keep_line=True))
+    rejected_lines(coerced).write.parquet(f"{new_work_dir(spark, 'coerce_rows')}/rejected")
+    return coerced.drop("line")
 
 
 def run_insert_ignore(spark, data_dir):

@@ -21,19 +21,18 @@ def scan_csv_positional(
     file_col: str = "feed_file",
     line_no_col: str = "line_no",
     line_col: str = "line",
+    keep_line: bool = False,
 ) -> DataFrame:
     """Headerless CSV lines to string columns named by position.
 
     Empty lines are skipped; every other line (spaces only included) gives one row. Field k
     goes to ``names[k]``; missing fields are NULL, extra fields are ignored, an empty field
-    is the empty string, and nothing is trimmed.
+    is the empty string, and nothing is trimmed. ``keep_line`` adds the line itself.
     """
-    parsed = lines.where(F.col(line_col) != "").select(
-        file_col, line_no_col, csv_fields(line_col).alias("_fields")
-    )
+    own = [file_col, line_no_col, *([line_col] if keep_line else [])]
+    parsed = lines.where(F.col(line_col) != "").select(*own, csv_fields(line_col).alias("_fields"))
     return parsed.select(
-        file_col,
-        line_no_col,
+        *own,
         *[field(F.col("_fields"), i).alias(n) for i, n in enumerate(names)],
     )
 

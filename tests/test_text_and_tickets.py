@@ -138,6 +138,12 @@ def test_ticket_etl_rerun_is_idempotent(spark, scratch):
     first = tickets.ticket_etl(lines, f"{scratch}/sales", f"{scratch}/q1", as_of)
     rows1 = [tuple(r) for r in first["popular"].collect()]
     audit1 = {r.stage: r.rows for r in first["audit"].collect()}
+    rejected = spark.read.parquet(f"{scratch}/q1/rejected").collect()
+    text = {(r.feed_file, r.line_no): r.line for r in lines.collect()}
+    assert rejected and all(r.line == text[r.feed_file, r.line_no] and r.reasons for r in rejected)
+    assert spark.read.parquet(f"{scratch}/q1/audit").count() == 4
+    stored = [r.value for r in spark.read.text(f"{scratch}/q1/report", wholetext=True).collect()]
+    assert [text.strip() for text in stored] == [first["report"].first().report]
     second = tickets.ticket_etl(lines, f"{scratch}/sales", f"{scratch}/q2", as_of)
     rows2 = [tuple(r) for r in second["popular"].collect()]
     audit2 = {r.stage: r.rows for r in second["audit"].collect()}
