@@ -3,20 +3,22 @@
 Paragraphs are compared by MinHash: colliding paragraphs are joined, their exact Jaccard
 similarity is checked, and similar ones form components. A passage copied into the middle of
 other text shares no paragraph with its copies; it is found by equal windows of words, placed
-where the text itself decides, so that the copies are cut alike.
+where the text itself decides, so that the copies are cut alike. The outer windows are then
+widened word by word, as far as other documents go on alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.minhash import (
+    BROADCAST_ROWS,
     band_keys,
     key_lists,
     minima,
@@ -24,7 +26,7 @@ from quarry.llm.minhash import (
     similar_sets,
     tune_bands,
 )
-from quarry.llm.words import WordHashes, distinct, runs, split_words
+from quarry.llm.words import WordHashes, distinct, mix, runs, split_words
 from quarry.session import checkpoint, new_work_dir, read_table
 
 SHINGLE = 5
@@ -33,7 +35,7 @@ ROWS = 5
 BANDS = tune_bands(PERCENT / 100, ROWS, missed=1e-3)
 MIN_PARAGRAPH = 40
 # Copies of 51 or more words in a row always share a window: 30 + 22 - 1. Chosen windows start
-# at most 22 words apart, so those of one copy overlap.
+# at most 22 words apart, so those of one copy overlap and at most 21 words remain at its ends.
 WINDOW = 30
 SPACING = 22
 
@@ -78,9 +80,14 @@ def sign_paragraphs(docs: DataFrame, min_words: int = MIN_PARAGRAPH) -> DataFram
     )
 
 
+def window_keys(hashes: np.ndarray) -> np.ndarray:
+    """Key of every run of ``WINDOW`` words."""
+    return runs(runs(hashes, 5), WINDOW // 5, step=5)
+
+
 def anchored_windows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and keys of the chosen windows: the least key of any ``SPACING`` in a row."""
-    keys = runs(runs(hashes, 5), WINDOW // 5, step=5)
+    keys = window_keys(hashes)
     if not len(keys):
         return np.array([], np.int64), keys
     around = np.lib.stride_tricks.sliding_window_view(keys, min(SPACING, len(keys)))
@@ -111,6 +118,74 @@ def word_windows(docs: DataFrame) -> DataFrame:
     )
 
 
+def open_windows(shared: DataFrame) -> DataFrame:
+    """``doc_id, windows``: the shared windows after or before which the copies may go on alike.
+
+    Where every copy of a window has the same shared window next to it, at the same distance,
+    that neighbour covers the words between them, and the side is closed.
+    """
+    order = Window.partitionBy("doc_id").orderBy("start", "node")
+
+    def neighbour(towards: Callable[[str], Column]) -> Column:
+        gap = F.abs(towards("start").over(order) - F.col("start"))
+        return F.when(gap <= WINDOW, F.xxhash64(gap, towards("node").over(order)))
+
+    def is_open(side: str) -> Column:
+        return (F.count(side) < F.count("*")) | (F.min(side) < F.max(side))
+
+    placed = shared.select("doc_id", "start", "node", neighbour(F.lag).alias("before"), neighbour(F.lead).alias("after"))
+    sides = placed.groupBy("node").agg(is_open("before").alias("before"), is_open("after").alias("after"))
+    return (
+        shared.select("doc_id", "start", "node")
+        .join(sides.filter("before or after"), "node")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "node", "before", "after")).alias("windows"))
+    )
+
+
+def widened_windows(docs: DataFrame, opened: DataFrame) -> DataFrame:
+    """``doc_id, start, end, node`` of the windows of ``open_windows`` with 1, 2, ... more words
+    at an open side, up to the most that can lie outside the chosen windows of a copy."""
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [hashes.of(split_words(t.as_py() or b"")) for t in part.column(1)]
+                words, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+                lists = part.column(2)
+                rows = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                starts, nodes, before, after = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+                last, first = ends[rows], (ends - [len(t) for t in texts])[rows]
+                starts, nodes = starts + first, nodes.view(np.uint64)
+                # Under a repeated id, a window may belong to another text.
+                own = np.flatnonzero(starts + WINDOW <= last)
+                own = own[window_keys(words)[starts[own]] == nodes[own]]
+                found = []
+                for side, is_open in ((-1, before), (1, after)):
+                    here = own[is_open[own]]
+                    keys = mix(nodes[here] + np.uint64(side + 2))
+                    for more in range(1, SPACING):
+                        next_word = starts[here] + (WINDOW - 1 + more if side > 0 else -more)
+                        inside = (first[here] <= next_word) & (next_word < last[here])
+                        here, keys = here[inside], mix(keys[inside]) + words[next_word[inside]]
+                        start = starts[here] - first[here]
+                        end = start + WINDOW + (more if side > 0 else 0)
+                        found.append((rows[here], start - (more if side < 0 else 0), end, mix(keys).view(np.int64)))
+                rows, *places = map(np.concatenate, zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), *map(pa.array, places)],
+                    names=["doc_id", "start", "end", "node"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+        .join(opened, "doc_id")
+        .mapInArrow(widen, f"doc_id {kind}, start long, end long, node long")
+    )
+
+
 def _shared(places: DataFrame, key: str) -> DataFrame:
     """The places whose key occurs in several documents, with the least document id."""
     owners = (
@@ -119,7 +194,7 @@ def _shared(places: DataFrame, key: str) -> DataFrame:
         .filter("first_doc_id < _last")
         .drop("_last")
     )
-    return places.join(owners, key).select("doc_id", "first_doc_id", "start", "end")
+    return places.join(owners, key).select("doc_id", "first_doc_id", "start", "end", key)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -129,8 +204,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``start`` and ``end`` count words from 0, end exclusive. ``first_doc_id`` is the least id
     of a document with the passage; there it stays, elsewhere it is to be removed. Paragraphs
     of 40 words or more count from a Jaccard similarity of 0.8 over runs of five words; inside
-    other text, copies of 51 or more words in a row are always found, up to 21 words at either
-    end excepted. Repetition inside one document, null texts and null ids are left alone.
+    other text, copies of 51 or more words in a row are always found, from their first word to
+    their last. Where a later document goes on like a copy for longer than the first one does,
+    the rest counts as a passage of its own. Repetition inside one document, null texts and null ids are left alone.
     """
     docs = docs.filter("doc_id is not null")
     paragraphs = checkpoint(sign_paragraphs(docs))
@@ -148,8 +224,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
     stored = new_work_dir(docs.sparkSession, "word-windows")
     word_windows(docs).write.parquet(stored)
-    windows = docs.sparkSession.read.parquet(stored)
-    places = _shared(clustered, "component").union(_shared(windows, "node"))
+    windows = checkpoint(_shared(docs.sparkSession.read.parquet(stored), "node"))
+    opened = checkpoint(open_windows(windows))
+    if (opened.agg(F.sum(F.size("windows"))).first()[0] or 0) <= BROADCAST_ROWS:
+        opened = F.broadcast(opened)
+    wider = checkpoint(widened_windows(docs, opened))
+    places = _shared(clustered, "component").union(windows).union(_shared(wider, "node"))
 
     # Overlapping and touching places with one origin are one passage.
     before = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "end")

@@ -22,12 +22,21 @@ def test_copied_passages_are_found_and_clean_documents_left_alone(spark):
     assert {r.doc_id for r in found} == set(expected)
     for row in found:
         start, end = expected[row.doc_id]
-        assert start <= row.start and row.end <= end
-        assert row.start - start <= 21 and end - row.end <= 21
+        assert (row.start, row.end) == (start, end)
         assert row.first_doc_id == row.doc_id - row.doc_id % 3
         assert row.removed == (row.doc_id % 3 == 1)
 
 
+def test_a_longer_copy_is_covered_beyond_the_first_document(spark):
+    pick = random.Random(7)
+    passage = text_of(pick, 75)
+    rows = [(at, " ".join(text_of(pick, 40) + part + text_of(pick, 40))) for at, part in enumerate([passage[:60], passage, passage])]
+    covered = {1: set(), 2: set()}
+    for row in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("removed").collect():
+        covered[row.doc_id].update(range(row.start, row.end))
+    assert covered == {1: set(range(40, 100)), 2: set(range(40, 115))}
+
+
 def test_edited_paragraphs_are_found(spark):
     pick = random.Random(6)
     paragraph = text_of(pick, 90)
