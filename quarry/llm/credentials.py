@@ -2,9 +2,9 @@
 
 A text is a layer on a work list. Each layer is scanned for credentials and for encoded
 parts (URL escapes, Unicode escapes, base64, and gzip or zlib data inside base64); every
-decoded part becomes a layer of its own. Content already seen in the document is not
-unwrapped again, so the list empties. Each finding is mapped to the span of the original text
-that holds it.
+decoded part becomes a layer of its own. Content already seen at the same place of the document
+is not unwrapped again, so the list empties. Each finding is mapped to the span of the original
+text that holds it.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ def find_in_text(text: str) -> list[dict]:
     layer is reported once, as found first.
     """
     found: dict[tuple[int, int, int], dict] = {}
-    seen = {text}
+    seen = {(text, 0, len(text))}
     layers = deque([("", text, None, 0, len(text))])
     while layers:
         path, content, places, outer_start, outer_end = layers.popleft()
@@ -178,10 +178,10 @@ def find_in_text(text: str) -> list[dict]:
                 },
             )
         for encoding, inner, inside, start, end in unwrap(content):
-            if inner in seen:
-                continue
-            seen.add(inner)
             whole = place(start, end)
+            if (inner, *whole) in seen:
+                continue
+            seen.add((inner, *whole))
             if inside is not None and path:
                 inside = None if places is None else places[inside]
             layers.append((f"{path}/{encoding}".strip("/"), inner, inside, *whole))
