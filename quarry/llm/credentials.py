@@ -1,7 +1,8 @@
 """Find credentials in texts, also inside encoded and compressed parts.
 
 A text is a layer on a work list. Each layer is scanned for credentials and for encoded
-parts (URL escapes, Unicode escapes, base64, and gzip or zlib data inside base64); every
+parts (URL escapes, Unicode escapes, base64, and gzip or zlib data inside base64, however often
+compressed); every
 decoded part becomes a layer of its own. Content already seen at the same place of the document
 is not unwrapped again, so the list empties. Each finding is mapped to the span of the original
 text that holds it.
@@ -38,8 +39,10 @@ UNICODE_ESCAPE = re.compile(
     r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
 CHUNK_BYTES = 1 << 22
+HEAD_BYTES = 1024
 
 FINDINGS = pa.list_(
     pa.struct(
@@ -75,21 +78,104 @@ def _readable(data: bytes) -> str | None:
     return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    """The text of gzip or zlib data in chunks that overlap by 4,096 characters, so that
-    highly compressed data never lies in memory whole."""
+def _is_compressed(data: bytes) -> bool:
+    """Whether ``data`` starts like gzip or zlib data."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2]) % 31 == 0
+
+
+def _member(data: bytes, more: Iterator[bytes], rest: list[bytes]) -> Iterator[bytes]:
+    """Content of the gzip or zlib member that starts with ``data`` and goes on in ``more``, in
+    chunks; what follows a complete member is put into ``rest``."""
     unpacker = zlib.decompressobj(wbits=47)
-    kept = b""
     try:
-        while True:
+        while not unpacker.eof:
             chunk = unpacker.decompress(data, CHUNK_BYTES)
-            if not chunk:
-                return
-            text = (kept + chunk).decode("utf-8", "ignore")
-            yield text
-            kept, data = (kept + chunk)[-4096:], unpacker.unconsumed_tail
+            data = unpacker.unconsumed_tail
+            if chunk:
+                yield chunk
+            elif not data and not unpacker.eof:
+                data = next(more, b"")
+                if not data:
+                    return
     except zlib.error:
         return
+    rest.append(unpacker.unused_data)
+
+
+def _inflated(data: bytes, more: Iterator[bytes], depth: int = 0, outer: tuple[bytes, ...] = ()) -> Iterator[tuple[int, str]]:
+    """(times compressed, text) of all that lies in ``data`` and ``more``, member by member.
+
+    Texts come in chunks that overlap by 4,096 bytes, so that highly compressed data never lies
+    in memory whole. Data that unpacks to itself is left once it repeats.
+    """
+    while True:
+        while len(data) < HEAD_BYTES and (piece := next(more, b"")):
+            data += piece
+        member = data.lstrip(b"\0")  # members may be padded
+        if not _is_compressed(member):
+            break
+        if member[:HEAD_BYTES] in outer:
+            return
+        rest: list[bytes] = []
+        content = _member(member, more, rest)
+        start = next(content, b"")
+        if not start and not rest:
+            break  # a text that only looks compressed
+        yield from _inflated(start, content, depth + 1, (*outer, member[:HEAD_BYTES]))
+        for _ in content:
+            pass
+        if not rest:
+            return
+        data = rest[0]
+    kept = b""
+    while data:
+        yield depth, (kept + data).decode("utf-8", "ignore")
+        kept, data = (kept + data)[-4096:], next(more, b"")
+
+
+def _decoded(part: str) -> bytes:
+    """Content of base64 in either alphabet, with or without padding; empty if it is none."""
+    part = part.rstrip("=")
+    if part.isalpha() and (part.islower() or part.istitle()):
+        return b""  # a long word
+    try:
+        return base64.b64decode(part.translate(URL_SAFE) + "=" * (-len(part) % 4))
+    except binascii.Error:
+        return b""
+
+
+def _opened(data: bytes) -> Iterator[tuple[str, str]]:
+    """(encoding, text) of what base64 data holds."""
+    if _is_compressed(data):
+        for depth, content in _inflated(data, iter(())):
+            if depth:
+                yield "/".join(["compressed"] * depth), content
+    if content := _readable(data):
+        yield "base64", content
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """(start, end, encoding, content) of base64 that is wrapped into lines of one length, the
+    last one possibly shorter."""
+    for block in WRAPPED.finditer(text):
+        lines = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\s=]+=*", block[0])]
+        at = 0
+        while at < len(lines) - 1:
+            width, end = len(lines[at][2]), at + 1
+            while end < len(lines) and len(lines[end][2]) == width:
+                end += 1
+            # The next line ends the data, or is a word that follows it; a short one can be either.
+            ends = [end + 1] if end < len(lines) and len(lines[end][2]) < width else []
+            for last in [*ends, end] if width >= 16 else []:
+                if last - at < 2:
+                    continue
+                found = False
+                for encoding, content in _opened(_decoded("".join(line for _, _, line in lines[at:last]))):
+                    found = True
+                    yield block.start() + lines[at][0], block.start() + lines[last - 1][1], encoding, content
+                if found and (len(lines[last - 1][2]) >= 16 or "=" in lines[last - 1][2]):
+                    break
+            at = end
 
 
 def _url_character(match: re.Match) -> str | None:
@@ -125,7 +211,8 @@ def unwrap(text: str) -> Iterator[tuple[str, str, np.ndarray | None, int, int]]:
     """Decoded parts of ``text``: (encoding, content, places, start, end).
 
     ``places``, if given, has for each decoded character, and for the end, its place in
-    ``text``; without it the content belongs to the span from start to end as a whole.
+    ``text``; without it the content belongs to the span from start to end as a whole. Wrapped
+    base64 is decoded line by line and as a whole, since each line may also be data of its own.
     """
     if "%" in text and (decoded := _substituted(text, URL_ESCAPES, _url_character)):
         yield "url", *decoded, 0, len(text)
@@ -134,18 +221,10 @@ def unwrap(text: str) -> Iterator[tuple[str, str, np.ndarray | None, int, int]]:
     ):
         yield "unicode", *decoded, 0, len(text)
     for match in BASE64.finditer(text):
-        part = match[0].rstrip("=")
-        if part.isalpha() and (part.islower() or part.istitle()):
-            continue  # a long word
-        try:
-            data = base64.b64decode(part.translate(URL_SAFE) + "=" * (-len(part) % 4))
-        except binascii.Error:
-            continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2]) % 31 == 0:
-            for content in _inflated(data):
-                yield "compressed", content, None, match.start(), match.end()
-        if content := _readable(data):
-            yield "base64", content, None, match.start(), match.end()
+        for encoding, content in _opened(_decoded(match[0])):
+            yield encoding, content, None, match.start(), match.end()
+    for start, end, encoding, content in _wrapped(text):
+        yield encoding, content, None, start, end
 
 
 def find_in_text(text: str) -> list[dict]:
