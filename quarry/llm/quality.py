@@ -1,8 +1,9 @@
 """Drop poor documents by thresholds that follow each language's and source's own texts.
 
 Cheap counts describe every document. Their quantiles are kept as mergeable sketches per
-language and source; the threshold of a measure lies well beyond the group's upper quartile,
-so a group's usual texts always pass. Groups with few documents use the merged sketches of
+language and source; the threshold of a measure lies well beyond the group's usual texts. It
+follows from the lower half of the group alone, so that poor texts do not raise it as long as
+they are fewer than half. Groups with few documents use the merged sketches of
 their language, or of the whole collection.
 """
 
@@ -24,7 +25,7 @@ MIN_GROUP = 200
 SPREADS = 4.0
 BROADCAST_GROUPS = 100_000
 
-# Measures judged by adaptive thresholds, with the least distance kept from the upper quartile.
+# Measures judged by adaptive thresholds, with the least distance kept from the usual texts.
 MEASURES = {"symbol_share": 0.05, "repeated_lines": 0.4, "repeated_words": 0.3}
 
 SYMBOLS = b"#*$%&|<>"
@@ -112,7 +113,8 @@ def adaptive_thresholds(counted: DataFrame, counts: str, min_group: int = MIN_GR
 
     def limits(groups: DataFrame, name: str, least: int) -> DataFrame:
         def limit(measure: str, margin: float) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
+            low, middle = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.5))
+            high = 2 * middle - low  # where the upper quartile lies if both halves spread alike
             return high + F.greatest(SPREADS * (high - low), F.lit(margin))
 
         every = F.struct(*[limit(m, margin).alias(m) for m, margin in MEASURES.items()])

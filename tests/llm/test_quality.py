@@ -52,6 +52,18 @@ def test_thresholds_follow_the_source(spark):
     assert {r.doc_id for r in quality_report(docs).filter("not kept").collect()} == {800}
 
 
+def test_many_poor_texts_do_not_raise_the_threshold(spark):
+    """Nearly half of a source is full of symbols."""
+    pick = random.Random(3)
+
+    def text(symbols):
+        return " ".join(f"w{pick.randrange(10**5, 10**6)}" + "#" * symbols for _ in range(80))
+
+    rows = [(i, text(5 if i % 20 < 9 else 0), "en", "web") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_report(docs).filter("not kept").collect()} == {i for i in range(600) if i % 20 < 9}
+
+
 def test_odd_rows(spark, odd_documents):
     assert quality_report(odd_documents).count() == odd_documents.count()
     kept = keep_good(odd_documents)
