@@ -54,6 +54,19 @@ PART_NAMES = re.compile(
     r"""|contentinfo|site-?header|page-?header|header)(?![a-z])""",
     re.IGNORECASE,
 )
+# Inside an article only whole names count, since ids and longer names there often repeat its
+# headings ("related-work", "side-effects"); boxes with notices are the author's own text.
+ARTICLE_PARTS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
+    "banner", "cookie", "cookies", "consent", "gdpr", "popup", "modal", "overlay", "sidebar", "side-bar",
+    "complementary", "menu", "menubar", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination",
+    "pager", "comment", "comments", "commentlist", "disqus", "respond", "replies", "share", "sharing", "social",
+    "related", "recommended", "recommendations", "newsletter", "subscribe", "subscription", "signup", "login",
+    "search", "footer", "topbar", "toolbar", "widget", "copyright", "contentinfo", "alertdialog",
+}
+ARTICLE_PART_IDS = {"comments", "disqus_thread", "respond"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 HIDDEN = re.compile(r"""(?:\s|^)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 
@@ -68,13 +81,26 @@ class Token:
     in_link: bool
 
 
+def _names_article_part(attributes: str) -> bool:
+    """Whether a whole class, role or id marks an element inside an article as not its text."""
+    for match in ATTRIBUTE.finditer(attributes):
+        known = {"class": ARTICLE_PARTS, "role": ARTICLE_PARTS, "id": ARTICLE_PART_IDS}.get(match[1].lower())
+        if known and not known.isdisjoint((match[2] or match[3] or match[4] or "").lower().split()):
+            return True
+    return False
+
+
 def _is_part(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element opens a part that is never article text."""
     if name in LEFT_OUT or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return bool(PART_NAMES.search(attributes) or HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    if name in HEADINGS:
+        return False
+    return _names_article_part(attributes) if in_article else bool(PART_NAMES.search(attributes))
 
 
 def tokens(page: str) -> Iterator[Token]:
