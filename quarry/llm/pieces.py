@@ -6,8 +6,8 @@ longest is tried first, and it stands if merging it again together with the piec
 just these two. Where nothing stands, the last piece gives way to a shorter one, and the position
 is marked, so that no other way leads there again.
 
-Where no piece of the vocabulary can cross a place, such as that before a space, texts are cut,
-and the parts met often are remembered with their ids.
+Texts are cut where no piece of the vocabulary can lie across, such as before a space, and the
+parts met often are remembered with their ids.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -30,17 +32,18 @@ from quarry.session import read_table
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
+NEVER = float("inf")
 # Parts of a text that a task remembers, and their greatest length.
 REMEMBERED, SHORT = 1 << 18, 64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces of a model: ids and scores of the ordinary ones, the ids of these that start with
+    """The pieces of a model: ids and ranks (least first) of the ordinary ones, the ids of these that start with
     a space, ids of the 256 bytes, and the bytes that each id stands for, by id."""
 
     ids: dict[str, int]
-    scores: dict[str, float]
+    ranks: dict[str, float]
     spaced: set[int]
     byte_ids: list[int]
     written: list[bytes]
@@ -66,7 +69,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     written = {piece.CONTROL: b"", piece.UNKNOWN: UNKNOWN_TEXT.encode()}
     return Vocabulary(
         ids=ordinary,
-        scores={text: model.pieces[at].score for text, at in ordinary.items()},
+        ranks={text: -model.pieces[at].score for text, at in ordinary.items()},
         spaced={at for text, at in ordinary.items() if text.startswith(SPACE)},
         byte_ids=[named[f"<0x{byte:02X}>"] for byte in range(256)],
         written=[
@@ -78,83 +81,108 @@ def load_vocabulary(path: str) -> Vocabulary:
     )
 
 
-class Encoder(dict):
-    """Ids of a part of a text, as the bytes of 32-bit numbers; short parts are remembered."""
+def part_pattern(pieces: list[str]) -> re.Pattern[str]:
+    """Matches the parts of a text between which no piece can lie: spaces with the characters after
+    them, as long as these occur in pieces together, directly or through others."""
+    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+        return re.compile(r"(?s).+")
+    together: list[set[str]] = []
+    for letters in {frozenset(piece.lstrip(SPACE)) for piece in pieces} - {frozenset()}:
+        met = [group for group in together if not group.isdisjoint(letters)]
+        together = [group for group in together if group.isdisjoint(letters)] + [set(letters).union(*met)]
+    together.sort(key=len, reverse=True)  # the letters that most parts consist of are tried first
+    runs = "|".join("[" + "".join(map(re.escape, sorted(group))) + "]+" for group in together)
+    return re.compile(rf"(?s){SPACE}*(?:{runs})|{SPACE}+|." if runs else "(?s).")
 
-    def __init__(self, vocabulary: Vocabulary):
+
+class Remembered(dict):
+    """Results of a function, kept for keys up to a length, and forgotten when there are many."""
+
+    def __init__(self, find: Callable, longest: int = SHORT):
         super().__init__()
+        self.find, self.longest = find, longest
+
+    def __missing__(self, key):
+        value = self.find(key)
+        if len(key) <= self.longest:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
+        return value
+
+
+class Encoder:
+    """Finds the ids of texts, as the bytes of 32-bit numbers."""
+
+    def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.known = Remembered(self.find)
+        # Whether two neighbours come out again when their text is merged anew.
+        self.pairs = Remembered(lambda pair: self.merge("".join(pair)) == [piece for piece in pair if piece])
+        # The next shorter piece that a piece starts with; none for a single character.
+        self.shorter = Remembered(self.next_shorter)
         self.matches = ahocorasick.Automaton()
         longer = [text for text in vocabulary.ids if len(text) > 1]
         for text in longer:
             self.matches.add_word(text, len(text))
         self.matches.make_automaton()
-        # A space that follows another character, and a line break, may be places to cut at.
-        crossed = any(SPACE in text.lstrip(SPACE) for text in longer)
-        breaks = "" if any("\n" in text for text in longer) else "\n"
-        cut = rf"{SPACE}+[^{SPACE}{breaks}]*|[^{SPACE}{breaks}]+" + (r"|\n+" if breaks else "")
-        self.parts = re.compile(r"(?s).+" if crossed else cut)
+        self.parts = part_pattern(longer)
 
     def merge(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours, the leftmost of equals, while any make a piece."""
-        parts, scores = list(text), self.vocabulary.scores
-        while True:
-            joined = [(-scores[pair], at) for at, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in scores]
-            if not joined:
-                return parts
-            at = min(joined)[1]
-            parts[at : at + 2] = ["".join(parts[at : at + 2])]
-
-    def stand(self, left: str, right: str) -> bool:
-        """Whether two neighbours come out again when their text is merged anew."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == ([left, right] if left else [right])
-        return known
+        """Merge the best-ranked neighbours, the leftmost of equals, while any make a piece."""
+        parts, rank = list(text), self.vocabulary.ranks.get
+        ranks = [rank(left + right, NEVER) for left, right in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < NEVER:
+            at = ranks.index(best)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
+        return parts
+
+    def next_shorter(self, piece: str) -> str:
+        piece = piece[:-1]
+        while len(piece) > 1 and piece not in self.vocabulary.ids:
+            piece = piece[:-1]
+        return piece
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text; characters without a piece stay alone."""
-        sizes = [[1] for _ in text]
+        longest = [1] * len(text)
         for last, size in self.matches.iter(text):
-            sizes[last - size + 1].append(size)
-        failed, found = bytearray(len(text) + 1), []
-        at, choice, before = 0, len(sizes[0]) - 1, ""
-        while at < len(text):
-            while choice >= 0:
-                end = at + sizes[at][choice]
-                if not failed[end] and self.stand(before, text[at:end]):
-                    break
-                choice -= 1
-            if choice >= 0:
-                found.append((at, choice))
-                before, at = text[at:end], end
-                choice = len(sizes[at]) - 1 if at < len(text) else 0
+            longest[last - size + 1] = size  # later matches from one place are longer
+        failed, found, before, at = bytearray(len(text) + 1), [], "", 0
+        pairs, shorter, piece = self.pairs, self.shorter, text[: longest[0]]
+        while True:
+            while piece and (failed[at + len(piece)] or not pairs[before, piece]):
+                piece = shorter[piece]
+            if piece:
+                found.append(piece)
+                before, at = piece, at + len(piece)
+                if at == len(text):
+                    return found
+                piece = text[at : at + longest[at]]
             else:
                 failed[at] = 1
-                at, choice = found.pop()
-                choice -= 1
-                before = text[found[-1][0] : at] if found else ""
-        return [text[start : start + sizes[start][choice]] for start, choice in found]
+                last = found.pop()
+                before, at = found[-1] if found else "", at - len(last)
+                piece = shorter[last]
 
-    def __missing__(self, part: str) -> bytes:
-        ids: list[int] = []
+    def find(self, part: str) -> bytes:
+        ids, of = [], self.vocabulary.ids
         for piece in self.split(part):
-            own = self.vocabulary.ids.get(piece)
-            ids += [own] if own is not None else [self.vocabulary.byte_ids[byte] for byte in piece.encode()]
-        packed = np.array(ids, np.int32).tobytes()
-        if len(part) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = packed
-        return packed
+            if piece in of:
+                ids.append(of[piece])
+            else:
+                ids += [self.vocabulary.byte_ids[byte] for byte in piece.encode()]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, self.parts.findall(SPACE + text.replace(" ", SPACE))))
+        return b"".join(map(self.known.__getitem__, self.parts.findall(SPACE + text.replace(" ", SPACE))))
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -191,7 +219,9 @@ def decode_column(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([None if ids.as_py() is None else decode(ids.as_py(), vocabulary) for ids in lists], pa.string())
+            ids, ends = lists.flatten().tolist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+            texts = [decode(ids[start:end], vocabulary) for start, end in zip([0, *ends], ends)]
+            yield pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
     return decode_all(ids)
 

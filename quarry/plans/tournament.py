@@ -16,7 +16,7 @@ quirks worth knowing:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,8 @@ TEXT_COLUMNS = {
     "city", "score_goal", "coach_name", "team_group",
 }
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
 
 def column_type(table: str, column: str) -> T.DataType:
     """Spark type of a tournament column under the typing rule."""
@@ -322,6 +324,104 @@ def first_half_substitutes(t: Tables) -> DataFrame:
     return pio.join(t.player_mast.select("player_id", "player_name"), "player_id").select("player_name")
 
 
+def team_standings(t: Tables) -> DataFrame:
+    """Group-stage record of each team: matches, results, goals for and against, and points.
+
+    Goals against are the goals of all rows of a match less the team's own, so rows are summed once
+    and never joined with each other. Every row counts, repeated ones too; a row without a match
+    number has no opponents.
+    """
+    group = t.match_details.where((F.col("play_stage") == "G") & F.col("team_id").isNotNull())
+
+    def results(letter: str) -> Column:
+        return F.count_if(F.coalesce(F.col("win_lose") == letter, F.lit(False)))
+
+    per_match = group.groupBy("match_no", "team_id").agg(
+        F.count(F.lit(1)).alias("match_played"),
+        *[results(letter).alias(name) for letter, name in (("W", "won"), ("D", "draw"), ("L", "lost"))],
+        F.coalesce(F.sum("goal_score"), F.lit(0)).alias("goals"),
+    )
+    everyone = F.sum("goals").over(Window.partitionBy("match_no"))
+    against = F.when(F.col("match_no").isNull(), 0).otherwise(F.col("match_played") * (everyone - F.col("goals")))
+    counts = ("match_played", "won", "draw", "lost")
+    return (
+        per_match.withColumn("against", against)
+        .groupBy("team_id")
+        .agg(*[F.sum(name).alias(name) for name in counts], F.sum("goals").alias("goal_for"), F.sum("against").alias("goal_agnst"))
+        .select("*", (F.col("goal_for") - F.col("goal_agnst")).alias("goal_diff"), (3 * F.col("won") + F.col("draw")).alias("points"))
+    )
+
+
+def coach_group_records(t: Tables) -> DataFrame:
+    """Each team's group record with its coaches, one row per coach; a team without a known coach
+    has one row. Repeated rows multiply."""
+    coaches = t.team_coaches.join(t.coach_mast, "coach_id").select(F.col("team_id").alias("_team"), "coach_id", "coach_name")
+    return t.soccer_team.join(coaches, F.col("team_id") == F.col("_team"), "left").select(
+        "team_id", "team_group", "coach_id", "coach_name", "match_played", "won", "draw", "lost", "points"
+    )
+
+
+def written_score(score: Column) -> Column:
+    """``goals_1, goals_2`` of a score written ``2-1``, or turned into the date ``01-Feb`` by a
+    spreadsheet, which read it as month and day; null for other text."""
+    digits, date = r"^([0-9]+)-([0-9]+)$", r"^([0-9]{1,2})-([A-Z][a-z]{2})$"
+    months = F.array(*[F.lit(name) for name in MONTHS])
+    month = F.array_position(months, F.regexp_extract(score, date, 2))
+    day = F.regexp_extract(score, date, 1).try_cast("long")
+    first, second = (F.regexp_extract(score, digits, group).try_cast("long") for group in (1, 2))
+    return (
+        F.when(first.isNotNull() & second.isNotNull(), F.struct(first.alias("goals_1"), second.alias("goals_2")))
+        .when((month > 0) & day.isNotNull(), F.struct(month.cast("long").alias("goals_1"), day.alias("goals_2")))
+    )
+
+
+def match_score_repair(files: DataFrame) -> DataFrame:
+    """The score of each match that at least two of its three records give: the written one, the
+    goals of its two team rows, and its goals counted one by one, own goals for the other side.
+
+    Only matches with one match row and two rows of different teams count. ``team_1`` is the team
+    whose row comes first in the files. Without two records that agree, the goals are null.
+    """
+    t = Tables(files)
+    columns = ["match_no", "team_id", "goal_score"]
+    rows = headered_rows(files, "match_details/").select(
+        "path", "line_no", *typed_columns("header", "fields", columns, {name: T.LongType() for name in columns})
+    )
+    row = F.struct("path", "line_no", "team_id", "goal_score")
+    # Matches with more than two rows are dropped, so only their least and greatest row are kept.
+    teams = rows.groupBy("match_no").agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("one"), F.max(row).alias("two"))
+    teams = teams.where("n = 2 AND one.team_id != two.team_id")
+    written = t.match_mast.groupBy("match_no").agg(F.count(F.lit(1)).alias("n"), F.first("goal_score").alias("recorded_score"))
+    goals = t.goal_details.groupBy("match_no", "team_id").agg(
+        F.count_if(F.col("goal_type") == "O").alias("own"), F.count(F.lit(1)).alias("all")
+    ).groupBy("match_no").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.coalesce("team_id", F.lit(-1)), F.struct("own", (F.col("all") - F.col("own")).alias("usual"))))).alias("goals"))
+
+    def counted(team: Column, other: Column) -> Column:
+        usual, own = F.try_element_at("goals", team)["usual"], F.try_element_at("goals", other)["own"]
+        return F.coalesce(usual, F.lit(0)) + F.coalesce(own, F.lit(0))
+
+    team_1, team_2 = F.col("one.team_id"), F.col("two.team_id")
+    of_rows = F.struct(F.col("one.goal_score").alias("goals_1"), F.col("two.goal_score").alias("goals_2"))
+    sources = (
+        teams.drop("n").join(written.where("n = 1").drop("n"), "match_no").join(goals, "match_no", "left")
+        .select(
+            "match_no", team_1.alias("team_1"), team_2.alias("team_2"), "recorded_score",
+            F.array(
+                written_score(F.col("recorded_score")),
+                F.when(F.col("one.goal_score").isNotNull() & F.col("two.goal_score").isNotNull(), of_rows),
+                F.struct(counted(team_1, team_2).alias("goals_1"), counted(team_2, team_1).alias("goals_2")),
+            ).alias("given"),
+        )
+    )
+    agreed = F.filter("given", lambda own: F.size(F.filter("given", lambda other: other == own)) > 1)
+    return sources.withColumn("agreed", agreed).select(
+        "match_no", "team_1", "team_2", "recorded_score",
+        F.get("agreed", F.lit(0))["goals_1"].alias("goals_1"), F.get("agreed", F.lit(0))["goals_2"].alias("goals_2"),
+        F.size("agreed").alias("n_sources"),
+    )
+
+
 # --------------------------------------------------------------------------- whole load
 
 
@@ -379,6 +479,16 @@ def run_tournament_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tournament_load(files, new_work_dir(spark, "tournament_load"))
 
 
+def run_team_standings(spark, data_dir):
+    """Group-stage record of each team."""
+    return team_standings(_tables(spark, data_dir))
+
+
+def run_match_score_repair(spark, data_dir):
+    """Score of each match, settled from its three records."""
+    return match_score_repair(read_table(spark, data_dir, "tournament_files"))
+
+
 def run_start_date(spark, data_dir):
     return start_date(_tables(spark, data_dir))
 
@@ -577,3 +687,12 @@ FROM match_captain c WHERE c.player_captain IN (SELECT player_gk FROM match_deta
 FIRST_HALF_SUBSTITUTES_SQL = typed_tables_sql(["player_in_out", "player_mast"], """
 SELECT p.player_name FROM player_in_out i JOIN player_mast p ON i.player_id = p.player_id
 WHERE i.in_out = 'I' AND i.play_schedule = 'NT' AND i.play_half = 1""")
+TEAM_STANDINGS_SQL = typed_tables_sql(["match_details"], """, games AS (
+  SELECT row_number() OVER () AS row, * FROM match_details WHERE play_stage = 'G' AND team_id IS NOT NULL),
+against AS (
+  SELECT a.row, coalesce(sum(b.goal_score), 0) AS goals
+  FROM games a LEFT JOIN games b ON a.match_no = b.match_no AND a.team_id <> b.team_id GROUP BY a.row)
+SELECT team_id, count(*) AS match_played, count(*) FILTER (win_lose = 'W') AS won, count(*) FILTER (win_lose = 'D') AS draw,
+  count(*) FILTER (win_lose = 'L') AS lost, coalesce(sum(goal_score), 0)::BIGINT AS goal_for, sum(goals)::BIGINT AS goal_agnst,
+  goal_for - goal_agnst AS goal_diff, 3 * won + draw AS points
+FROM games JOIN against USING (row) GROUP BY team_id""")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import csv_fields, field
+from quarry.session import checkpoint
 
 
 def scan_csv_positional(
@@ -91,3 +92,29 @@ def typed_columns(
             value = raw.try_cast(dtype.simpleString())
         out.append(value.alias(name))
     return out
+
+
+def headered_lines(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``df`` as lines of headered CSV files, in the form that ``headered_rows`` reads:
+    ``path, line_no, line``, one file per partition, named ``<table>/<table>-<number>.csv``.
+
+    Fields with a comma or quote are quoted, with quotes doubled; nulls are empty. An empty table
+    gives one file with a header alone. Line breaks inside a field are not supported.
+    """
+    def written(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",]'), quoted).otherwise(text)
+
+    names = df.sparkSession.range(1).select(*[F.lit(name).alias(name) for name in df.columns])
+    header = names.select(F.concat_ws(",", *map(written, map(F.col, df.columns)))).first()[0]
+    rows = checkpoint(df.select(F.concat_ws(",", *[written(F.col(name)) for name in df.columns]).alias("line")))
+    numbered = rows.select(
+        F.spark_partition_id().alias("file"),
+        (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 2).cast("int").alias("line_no"),
+        "line",
+    )
+    first = df.sparkSession.range(1).select(F.lit(0).alias("file")).union(numbered.select("file")).distinct()
+    headers = first.select("file", F.lit(1).alias("line_no"), F.lit(header).alias("line"))
+    path = F.concat(F.lit(f"{table}/{table}-"), F.lpad(F.col("file").cast("string"), 5, "0"), F.lit(".csv"))
+    return headers.union(numbered).select(path.alias("path"), "line_no", "line")
