@@ -13,9 +13,10 @@ Two representations are supported:
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +118,9 @@ def clean_column_names(df: DataFrame, delete: Sequence[str] = (), last_segment:
 
 # --------------------------------------------------------------------------- VARIANT records
 
+# Joins the names of a path where names may hold dots.
+MEMBER = "\x1f"
+
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -147,7 +151,20 @@ def as_list(value: Column) -> Column:
     return F.coalesce(arr, F.when(as_object(value).isNotNull(), F.array(value)))
 
 
-def _leaves_to_depth(df: DataFrame, value_col: str, keys: list[str], depth: int) -> DataFrame:
+@contextmanager
+def last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """JSON parsed into VARIANT by expressions that are built inside keeps the last value of a key
+    that an object repeats; such an object would else give null as a whole."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _leaves_to_depth(df: DataFrame, value_col: str, keys: list[str], depth: int, sep: str) -> DataFrame:
     cur = df.select(*keys, F.explode(as_object(F.col(value_col))).alias("path", "value"))
     for _ in range(depth):
         obj = as_object(F.col("value"))
@@ -155,17 +172,17 @@ def _leaves_to_depth(df: DataFrame, value_col: str, keys: list[str], depth: int)
             obj.isNotNull(),
             F.transform(
                 F.map_entries(obj),
-                lambda e: F.struct(F.concat(F.col("path"), F.lit("."), e["key"]).alias("path"), e["value"].alias("value")),
+                lambda e: F.struct(F.concat(F.col("path"), F.lit(sep), e["key"]).alias("path"), e["value"].alias("value")),
             ),
         ).otherwise(F.array(F.struct(F.col("path").alias("path"), F.col("value").alias("value"))))
         cur = cur.select(*keys, F.explode(children).alias("_c")).select(*keys, "_c.path", "_c.value")
     return cur
 
 
-def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFrame:
+def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str], sep: str = ".") -> DataFrame:
     """``(keys..., path, value)`` rows for a column of JSON objects held as VARIANT.
 
-    A member whose value is an object is replaced by its members, with paths joined by '.';
+    A member whose value is an object is replaced by its members, with paths joined by ``sep``;
     any other value (lists included, JSON null included) is a leaf at its path. An empty
     object has no members and so leaves no path. Each level is one ``explode`` in the same
     stage. The number of levels follows the data: it starts at 4 and doubles while a check
@@ -173,7 +190,7 @@ def json_leaves(df: DataFrame, value_col: str, keys: Sequence[str]) -> DataFrame
     """
     keys, depth = list(keys), 4
     while True:
-        leaves = _leaves_to_depth(df, value_col, keys, depth)
+        leaves = _leaves_to_depth(df, value_col, keys, depth, sep)
         if leaves.where(as_object(F.col("value")).isNotNull()).limit(1).count() == 0:
             return leaves
         depth *= 2
@@ -194,6 +211,17 @@ def member_path(*members: str) -> str:
     return "$" + "".join("['" + m.replace("'", "\\'") + "']" for m in members)
 
 
+def member_columns(value: Column, paths: Iterable[str]) -> list[Column]:
+    """One text column for each leaf path whose names are joined by ``MEMBER``, named with dots, in
+    order of the names. Paths that look alike then, since a name has a dot, share a column."""
+    named: dict[str, list[Column]] = {}
+    for path in sorted(paths):
+        members = path.split(MEMBER)
+        text = variant_text(F.try_variant_get(value, member_path(*members), "variant"))
+        named.setdefault(".".join(members), []).append(text)
+    return [F.coalesce(*named[name]).alias(name) for name in sorted(named)]
+
+
 def pack_json(obj: Column, keys: Sequence[str]) -> Column:
     """One compact JSON object text holding every key of ``keys`` in code point order: the
     member's value as JSON, or null when the object lacks it (or is not an object)."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.nested import (
+    MEMBER,
     as_list,
     as_object,
     clean_column_names,
@@ -30,9 +31,9 @@ from quarry.operators.nested import (
     explode_records,
     flatten_structs,
     json_leaves,
-    member_path,
+    last_of_repeated_keys,
+    member_columns,
     pack_json,
-    variant_text,
 )
 from quarry.operators.profile import (
     column_type_report as _column_type_report,
@@ -74,9 +75,9 @@ RECORD_TEXT_SCHEMA = (
 )
 
 REACTION_COLUMNS = ["reactionmeddrapt", "reactionmeddraversionpt", "reactionoutcome"]
-# Members whose numbers the patient and reaction tables show as written.
+# Members whose numbers the tables show as written.
 WRITTEN_NUMBERS = [
-    "patientonsetage", "patientonsetageunit", "patientweight", "patientsex", "patientagegroup",
+    "safetyreportid", "safetyreportversion", "patientonsetage", "patientonsetageunit", "patientweight", "patientsex", "patientagegroup",
     "narrativeincludeclinical", "patientdeathdateformat", "patientdeathdate", *REACTION_COLUMNS,
 ]
 REACTION_SCHEMA = "struct<" + ", ".join(f"{c}: string" for c in REACTION_COLUMNS) + ">"
@@ -118,11 +119,13 @@ def reaction_table(records: DataFrame) -> DataFrame:
 
 def drug_entries(records: DataFrame) -> DataFrame:
     """``(file_name, record_pos, drug_pos, safetyreportid, entry)`` per ``patient.drug``
-    element, the entry as VARIANT; a lone object counts as a one-element list."""
+    element, the entry as VARIANT; a lone object counts as a one-element list. Of a key that an
+    entry repeats, the last value counts."""
     r = _record_fields(records)
-    drugs = as_list(F.try_parse_json(F.col("r.patient.drug")))
-    return r.select(*KEYS, F.col("r.safetyreportid").alias("safetyreportid"),
-                    F.posexplode(drugs).alias("drug_pos", "entry"))
+    texts = r.select(*KEYS, F.col("r.safetyreportid").alias("safetyreportid"),
+                     F.posexplode(list_elements(F.col("r.patient.drug"))).alias("drug_pos", "_entry"))
+    with last_of_repeated_keys(records.sparkSession):
+        return texts.select(*KEYS, "safetyreportid", "drug_pos", F.try_parse_json("_entry").alias("entry"))
 
 
 def openfda_keys(entries: DataFrame) -> list[str]:
@@ -147,25 +150,26 @@ def drug_table(records: DataFrame) -> DataFrame:
     ``openfda`` keys (its members appear as ``openfda.<key>`` paths).
     """
     entries = drug_entries(records)
-    leaves = json_leaves(entries, "entry", [*KEYS, "drug_pos"])
+    leaves = json_leaves(entries, "entry", [*KEYS, "drug_pos"], MEMBER)
     found = [r.path for r in leaves.select("path").distinct().collect()]
-    paths = sorted(p for p in found if p != "openfda" and not p.startswith("openfda."))
-    ks = sorted({p.split(".")[1] for p in found if p.startswith("openfda.")})
+    paths = [p for p in found if p.split(MEMBER)[0] != "openfda"]
+    ks = sorted({p.split(MEMBER)[1] for p in found if p.startswith(f"openfda{MEMBER}")})
     openfda = F.try_variant_get("entry", "$.openfda", "variant")
     return entries.select(
         *KEYS, "drug_pos",
-        *[variant_text(F.try_variant_get("entry", member_path(*p.split(".")), "variant")).alias(p) for p in paths],
+        *member_columns(F.col("entry"), paths),
         "safetyreportid", pack_json(openfda, ks).alias("openfda"),
     )
 
 
 def record_variants(records: DataFrame) -> DataFrame:
-    return records.select(*KEYS, F.try_parse_json("record_json").alias("v"))
+    with last_of_repeated_keys(records.sparkSession):
+        return records.select(*KEYS, F.try_parse_json("record_json").alias("v"))
 
 
-def record_leaves(records: DataFrame) -> DataFrame:
+def record_leaves(records: DataFrame, sep: str = ".") -> DataFrame:
     """Typed leaf rows ``(file_name, record_pos, path, value, value_type)`` of every record."""
-    return typed_leaves(json_leaves(record_variants(records), "v", KEYS))
+    return typed_leaves(json_leaves(record_variants(records), "v", KEYS, sep))
 
 
 def report_table(records: DataFrame) -> DataFrame:
@@ -176,15 +180,11 @@ def report_table(records: DataFrame) -> DataFrame:
     paths (a short list, bounded by the schema) are then read from each record directly,
     so building the wide table needs no shuffle.
     """
-    leaves = record_leaves(records).where(~F.col("path").startswith("patient.") & (F.col("path") != "patient"))
+    leaves = record_leaves(records, MEMBER).where(F.substring_index("path", MEMBER, 1) != "patient")
     n = records.count()
     flags = path_constancy(leaves, n).collect()
-    keep = sorted(r.path for r in flags if r.path == "safetyreportid" or not r.constant)
-    v = record_variants(records)
-    return v.select(
-        *KEYS,
-        *[variant_text(F.try_variant_get("v", member_path(*p.split(".")), "variant")).alias(p) for p in keep],
-    )
+    keep = [r.path for r in flags if r.path == "safetyreportid" or not r.constant]
+    return record_variants(records).select(*KEYS, *member_columns(F.col("v"), keep))
 
 
 def mixed_type_columns(records: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def profile_entries(records: DataFrame) -> DataFrame:
     """``(level, file_name, record_pos, pos, e)``: every record at level ``report`` and each
     of its ``patient.drug`` and ``patient.reaction`` entries at their levels (a lone object
     counts as one entry), all from a single parse of the record."""
-    rv = records.select(*KEYS, F.try_parse_json("record_json").alias("v"))
+    rv = record_variants(records)
     entry = "struct<level: string, pos: int, e: variant>"
     none = F.array().cast(f"array<{entry}>")
 
@@ -350,6 +350,10 @@ def _records(spark, data_dir):
     return report_records(_files(spark, data_dir))
 
 
+def _written_records(spark, data_dir):
+    return report_records(_files(spark, data_dir), WRITTEN_NUMBERS)
+
+
 def run_scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report file checked to be one JSON object document."""
     return _scan_json_documents(_files(spark, data_dir))
@@ -367,22 +371,22 @@ def run_unwrap_results(spark, data_dir):
 
 def run_patient_table(spark, data_dir):
     """One row per report record with the nine patient fields as text."""
-    return patient_table(report_records(_files(spark, data_dir), WRITTEN_NUMBERS))
+    return patient_table(_written_records(spark, data_dir))
 
 
 def run_reaction_table(spark, data_dir):
     """One row per reaction entry of each report record."""
-    return reaction_table(report_records(_files(spark, data_dir), WRITTEN_NUMBERS))
+    return reaction_table(_written_records(spark, data_dir))
 
 
 def run_drug_table(spark, data_dir):
     """One row per drug entry of each report record, with packed openfda attributes."""
-    return drug_table(_records(spark, data_dir))
+    return drug_table(_written_records(spark, data_dir))
 
 
 def run_pack_json(spark, data_dir):
     """Each drug entry's openfda attributes as one JSON object over every key seen."""
-    return pack_openfda(drug_entries(_records(spark, data_dir)))
+    return pack_openfda(drug_entries(_written_records(spark, data_dir)))
 
 
 def run_report_table(spark, data_dir):
@@ -407,17 +411,17 @@ def run_constant_columns(spark, data_dir):
 
 def run_report_id_duplicates(spark, data_dir):
     """Report ids carried by more than one record, with record and file counts."""
-    return report_id_duplicates(patient_table(_records(spark, data_dir)))
+    return report_id_duplicates(patient_table(_written_records(spark, data_dir)))
 
 
 def run_preview_records(spark, data_dir):
     """The first five report records in document order."""
-    return preview_records(patient_table(_records(spark, data_dir)))
+    return preview_records(patient_table(_written_records(spark, data_dir)))
 
 
 def run_missing_percentage(spark, data_dir):
     """Share of missing values per patient column, largest first."""
-    return missing_percentage(patient_table(_records(spark, data_dir)))
+    return missing_percentage(patient_table(_written_records(spark, data_dir)))
 
 
 def run_nested_profile(spark, data_dir):
