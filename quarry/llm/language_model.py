@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordHashes, mix, split_words
+from quarry.llm.words import hash_all_words, mix
 from quarry.session import new_work_dir, read_table
 
 SWEEPS, BURN_IN = 12, 4
@@ -34,9 +34,7 @@ ROOM = 1 << 21
 BLOCK_BYTES = 1 << 24
 # Neighbouring texts that ask together: at most 2**12.
 BATCH_BITS = 12
-# Words whose hashes a task remembers.
-REMEMBERED = 1 << 18
-END = b""
+END = np.uint64(0x632BE59BD9B4E019)  # stands for the end of a text among the hashes of words
 LOW, HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 ASK = "block long, batch long, keys binary, n binary"
 
@@ -46,11 +44,14 @@ def discount(ones: float, twos: float) -> float:
     return min(max(ones / (ones + 2 * twos), 0.05), 0.95) if ones else 0.5
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, off: float, random: np.random.Generator) -> np.ndarray:
+def seat(
+    customers: np.ndarray, rest: np.ndarray, share: np.ndarray, off: float, random: np.random.Generator
+) -> np.ndarray:
     """Tables taken when the customers of each dish sit down one after another.
 
-    With i customers at t tables, the next opens a table with probability
-    pull / (pull + i - off * t). Late customers, up to a sixteenth of those seated, are drawn
+    ``share`` is the dish's probability in the parent, ``rest`` the strength and the discounts of all
+    tables with other dishes. With i customers at t tables of the dish, the next opens a table with
+    probability pull / (pull + i - off * t), where pull is (rest + off * t) * share. Late customers, up to a sixteenth of those seated, are drawn
     together, so the time grows with the logarithm of the largest dish.
     """
     tables = (customers > 0).astype(np.int64)
@@ -58,7 +59,9 @@ def seat(customers: np.ndarray, pull: np.ndarray, off: float, random: np.random.
     while len(open_):
         together = max(1, seated // 16)
         step = np.minimum(together, customers[open_] - seated)
-        chance = pull[open_] / (pull[open_] + seated - off * tables[open_])
+        own = off * tables[open_]
+        pull = (rest[open_] + own) * share[open_]
+        chance = pull / (pull + seated - own)
         tables[open_] += random.binomial(step, np.clip(chance, 0, 1))
         seated += together
         open_ = open_[customers[open_] > seated]
@@ -84,10 +87,10 @@ def follow_probabilities(
     own, back = np.zeros(len(house)), np.zeros(len(size))
     for sweep in range(sweeps):
         others = np.bincount(house, tables)[house] - tables
-        tables = seat(customers, (STRENGTH + off * others) * shared[dish], off, random)
+        tables = seat(customers, STRENGTH + off * others, shared[dish], off, random)
         sent = np.bincount(dish, tables).astype(np.int64)
         above_off = discount((sent == 1).sum(), (sent == 2).sum())
-        above = seat(sent, (STRENGTH + above_off * (above.sum() - above)) * usual, above_off, random)
+        above = seat(sent, STRENGTH + above_off * (above.sum() - above), usual, above_off, random)
         kept = (sent - above_off * above) / (STRENGTH + sent.sum())
         rest = (STRENGTH + above_off * above.sum()) / (STRENGTH + sent.sum())
         shared = kept + rest * usual
@@ -114,10 +117,10 @@ def from_bytes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
-def hash_texts(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def hash_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, each text closed by an end, and the texts' lengths."""
-    found = [hashes.of([*split_words(text or b""), END]) for text in texts]
-    return np.concatenate(found), np.array([len(words) for words in found])
+    words, lengths = hash_all_words([text or b"" for text in texts])
+    return np.insert(words, np.cumsum(lengths), END), lengths + 1
 
 
 def block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
@@ -135,13 +138,12 @@ def distinct_pairs(words: np.ndarray, blocks: int, often: np.ndarray) -> tuple[n
 
     ``often`` has a row ``hash, restaurants`` for each word with several, sorted by hash.
     """
-    end = WordHashes().of([END])
-    before = np.concatenate([end, words[:-1]])
+    before = np.concatenate([[END], words[:-1]])
     context = mix(before)
     if len(often):
         at = np.minimum(np.searchsorted(often[:, 0], before), len(often) - 1)
-        split = np.flatnonzero((often[at, 0] == before) & (before != end[0]))
-        earlier = np.concatenate([end, before[:-1]])[split]
+        split = np.flatnonzero((often[at, 0] == before) & (before != END))
+        earlier = np.concatenate([[END], before[:-1]])[split]
         context[split] = mix(before[split] + mix(earlier) % often[at[split], 1])
     pairs = mix(context) + words
     by_pair = np.argsort(pairs)
@@ -158,8 +160,8 @@ def distinct_pairs(words: np.ndarray, blocks: int, often: np.ndarray) -> tuple[n
 def ask(docs: DataFrame, blocks: int, distinct, often: np.ndarray | None = None) -> DataFrame:
     """One row per batch of texts and block: the distinct keys, and how often each occurs in the
     training texts of the batch."""
-    def rows(number: int, held_out: list[bool], texts: list[bytes | None], hashes: WordHashes) -> pa.RecordBatch:
-        words, lengths = hash_texts(texts, hashes)
+    def rows(number: int, held_out: list[bool], texts: list[bytes | None]) -> pa.RecordBatch:
+        words, lengths = hash_texts(texts)
         block, keys, place = distinct(words, blocks, often)
         trained = np.repeat(~np.array(held_out), lengths)
         n = np.bincount(place[trained], minlength=len(keys)).astype(np.uint64)
@@ -177,17 +179,17 @@ def ask(docs: DataFrame, blocks: int, distinct, often: np.ndarray | None = None)
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number, held_out, texts = WordHashes(REMEMBERED), None, [], []
+        number, held_out, texts = None, [], []
         for batch in batches:
             for own, held, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if own != number and texts:
-                    yield rows(number, held_out, texts, hashes)
+                    yield rows(number, held_out, texts)
                     held_out, texts = [], []
                 number = own
                 held_out.append(held)
                 texts.append(text)
         if texts:
-            yield rows(number, held_out, texts, hashes)
+            yield rows(number, held_out, texts)
 
     return docs.select("batch", "held_out", "text").mapInArrow(count, ASK)
 
@@ -271,7 +273,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     follow = ask(docs, blocks, distinct_pairs, often).groupBy("block").applyInArrow(answer_pairs, answer)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words, lengths = hash_texts(texts.column("text").to_pylist(), WordHashes(REMEMBERED))
+        words, lengths = hash_texts(texts.column("text").to_pylist())
         answers = answers.sort_by("block")
         of_words = answers.filter(pc.invert(answers.column("paired"))).column("answer").to_pylist()
         of_pairs = answers.filter(answers.column("paired")).column("answer").to_pylist()

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.language_model import (
-    END,
     distinct_pairs,
     follow_probabilities,
     hash_texts,
@@ -15,7 +14,9 @@ from quarry.llm.language_model import (
     score_texts,
     single_words,
 )
-from quarry.llm.words import WordHashes
+from quarry.llm.words import hash_all_words, split_words
+
+END = b""
 
 
 def words(text):
@@ -60,8 +61,8 @@ def test_probabilities_sum_to_one():
 
 def test_frequent_words_have_a_restaurant_for_each_class_of_earlier_words():
     texts = [b"a the x", b"b the x", b"c the x", b"d the x", b"e the x", b"the x", b"the x"]
-    words, _ = hash_texts(texts, WordHashes())
-    the, x = WordHashes().of([b"the", b"x"])
+    words, _ = hash_texts(texts)
+    the, x = hash_all_words([b"the x"])[0]
     plain = distinct_pairs(words, 5, np.zeros((0, 2), np.uint64))[2][words == x]
     split = distinct_pairs(words, 5, np.array([[the, 1000]], np.uint64))[2][words == x]
     assert len(set(plain)) == 1
@@ -82,3 +83,15 @@ def test_odd_rows(spark, odd_documents):
     assert all(math.isfinite(r.score) and r.score < 0 for r in rows)
     assert score_texts(odd_documents.limit(0), F.lit(False)).count() == 0
     assert score_texts(odd_documents, F.lit(True)).filter("n_known = 0").count() == odd_documents.count()
+
+
+def test_hashes_tell_words_apart_wherever_they_stand(texts):
+    """Equal hashes exactly for equal words, also for words longer than what is hashed at once."""
+    long = b"ab" * 60_000
+    own = [(text or "").encode() for _, text in texts] + [b"", b" \t ", b"A a\x0bB\x0cb", long + b" x " + long, long + b"a"]
+    hashes, lengths = hash_all_words(own)
+    cut = [split_words(text) for text in own]
+    assert lengths.tolist() == [len(words) for words in cut]
+    pairs = set(zip(hashes.tolist(), [word for words in cut for word in words], strict=True))
+    assert len(pairs) == len({word for _, word in pairs}) == len({value for value, _ in pairs})
+    assert hash_all_words([])[0].tolist() == []
