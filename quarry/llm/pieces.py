@@ -117,8 +117,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known = Remembered(self.find)
-        # Whether two neighbours come out again when their text is merged anew.
-        self.pairs = Remembered(lambda pair: self.merge("".join(pair)) == [piece for piece in pair if piece])
+        self.halves = Remembered(self.last_merge)
+        self.pairs = Remembered(self.stand)
         # The next shorter piece that a piece starts with; none for a single character.
         self.shorter = Remembered(self.next_shorter)
         self.matches = ahocorasick.Automaton()
@@ -126,14 +126,18 @@ class Encoder:
         for text in longer:
             self.matches.add_word(text, len(text))
         self.matches.make_automaton()
+        self.most = max(map(len, longer), default=1)
         self.parts = part_pattern(longer)
 
-    def merge(self, text: str) -> list[str]:
-        """Merge the best-ranked neighbours, the leftmost of equals, while any make a piece."""
-        parts, rank = list(text), self.vocabulary.ranks.get
+    def last_merge(self, piece: str) -> list[str]:
+        """The two parts that make a piece last when its best-ranked neighbours are merged, the
+        leftmost of equals first; none if they never come to that."""
+        parts, rank = list(piece), self.vocabulary.ranks.get
         ranks = [rank(left + right, NEVER) for left, right in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < NEVER:
-            at = ranks.index(best)
+        while len(parts) > 2:
+            at = ranks.index(min(ranks))
+            if ranks[at] == NEVER:
+                return []
             parts[at] += parts.pop(at + 1)
             del ranks[at]
             if at < len(ranks):
@@ -142,6 +146,34 @@ class Encoder:
                 ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
         return parts
 
+    def stand(self, pair: tuple[str, str]) -> bool:
+        """Whether two neighbours come out again when their text is merged anew.
+
+        Their merges are undone from the last to the first. At every moment, the parts that meet at
+        the border must not have made a piece of better rank than the merge that came next.
+        """
+        (left, right), halves, rank, limit = pair, self.halves, self.vocabulary.ranks.get, NEVER
+        if not halves[right]:
+            return False
+        while left:
+            if rank(left + right, NEVER) < limit:
+                return False
+            made_left = rank(left) if len(left) > 1 else -1
+            made_right = rank(right) if len(right) > 1 else -1
+            if made_left > made_right:
+                limit, left = made_left, halves[left][1]
+            elif made_right >= 0:
+                limit, right = made_right + 0.5, halves[right][0]  # of equals, the left one merges first
+            else:
+                break
+        return True
+
+    def longest(self, text: str, at: int) -> str:
+        """The longest piece that starts at a place, or the character there."""
+        for last, size in self.matches.iter_long(text, at, min(at + self.most, len(text))):
+            return text[at : last + 1] if last - size + 1 == at else text[at]
+        return text[at]
+
     def next_shorter(self, piece: str) -> str:
         piece = piece[:-1]
         while len(piece) > 1 and piece not in self.vocabulary.ids:
@@ -150,11 +182,8 @@ class Encoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text; characters without a piece stay alone."""
-        longest = [1] * len(text)
-        for last, size in self.matches.iter(text):
-            longest[last - size + 1] = size  # later matches from one place are longer
         failed, found, before, at = bytearray(len(text) + 1), [], "", 0
-        pairs, shorter, piece = self.pairs, self.shorter, text[: longest[0]]
+        pairs, shorter, piece = self.pairs, self.shorter, self.longest(text, 0)
         while True:
             while piece and (failed[at + len(piece)] or not pairs[before, piece]):
                 piece = shorter[piece]
@@ -163,7 +192,7 @@ class Encoder:
                 before, at = piece, at + len(piece)
                 if at == len(text):
                     return found
-                piece = text[at : at + longest[at]]
+                piece = self.longest(text, at)
             else:
                 failed[at] = 1
                 last = found.pop()
