@@ -26,8 +26,8 @@ from quarry.llm.minhash import (
     similar_sets,
     tune_bands,
 )
-from quarry.llm.words import WordHashes, distinct, mix, runs, split_words
-from quarry.session import checkpoint, new_work_dir, read_table
+from quarry.llm.words import WordHashes, distinct, hash_all_words, mix, runs, split_words
+from quarry.session import new_work_dir, read_table
 
 SHINGLE = 5
 PERCENT = 80
@@ -38,6 +38,7 @@ MIN_PARAGRAPH = 40
 # at most 22 words apart, so those of one copy overlap and at most 21 words remain at its ends.
 WINDOW = 30
 SPACING = 22
+FEW = 3
 
 
 def sign_paragraphs(docs: DataFrame, min_words: int = MIN_PARAGRAPH) -> DataFrame:
@@ -99,11 +100,11 @@ def anchored_windows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end, node`` of the chosen windows of every document."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [anchored_windows(hashes.of(split_words(t.as_py() or b""))) for t in part.column(1)]
+                words, lengths = hash_all_words([text.as_py() or b"" for text in part.column(1)])
+                found = [anchored_windows(own) for own in np.split(words, np.cumsum(lengths)[:-1])]
                 rows = np.repeat(np.arange(len(found)), [len(starts) for starts, _ in found])
                 starts = np.concatenate([starts for starts, _ in found])
                 keys = np.concatenate([keys for _, keys in found]).view(np.int64)
@@ -137,26 +138,25 @@ def open_windows(shared: DataFrame) -> DataFrame:
     sides = placed.groupBy("node").agg(is_open("before").alias("before"), is_open("after").alias("after"))
     return (
         shared.select("doc_id", "start", "node")
-        .join(sides.filter("before or after"), "node")
+        .join(small(stored(sides.filter("before or after"))), "node")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "node", "before", "after")).alias("windows"))
     )
 
 
-def widened_windows(docs: DataFrame, opened: DataFrame) -> DataFrame:
-    """``doc_id, start, end, node`` of the windows of ``open_windows`` with 1, 2, ... more words
-    at an open side, up to the most that can lie outside the chosen windows of a copy."""
+def widened_windows(docs: DataFrame, opened: DataFrame, least: int, most: int) -> DataFrame:
+    """``doc_id, start, end, node, at, window, side`` of the windows of ``open_windows`` with
+    ``least`` to ``most`` more words before (side -1) or after (1) them; ``at`` and ``window`` are the
+    start and key of the window itself."""
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [hashes.of(split_words(t.as_py() or b"")) for t in part.column(1)]
-                words, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
-                lists = part.column(2)
-                rows = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                words, lengths = hash_all_words([text.as_py() or b"" for text in part.column(1)])
+                ends, lists = np.cumsum(lengths), part.column(2)
+                rows = np.repeat(np.arange(len(lengths)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 starts, nodes, before, after = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-                last, first = ends[rows], (ends - [len(t) for t in texts])[rows]
+                last, first = ends[rows], (ends - lengths)[rows]
                 starts, nodes = starts + first, nodes.view(np.uint64)
                 # Under a repeated id, a window may belong to another text.
                 own = np.flatnonzero(starts + WINDOW <= last)
@@ -165,28 +165,72 @@ def widened_windows(docs: DataFrame, opened: DataFrame) -> DataFrame:
                 for side, is_open in ((-1, before), (1, after)):
                     here = own[is_open[own]]
                     keys = mix(nodes[here] + np.uint64(side + 2))
-                    for more in range(1, SPACING):
+                    for more in range(1, most + 1):
                         next_word = starts[here] + (WINDOW - 1 + more if side > 0 else -more)
                         inside = (first[here] <= next_word) & (next_word < last[here])
                         here, keys = here[inside], mix(keys[inside]) + words[next_word[inside]]
-                        start = starts[here] - first[here]
-                        end = start + WINDOW + (more if side > 0 else 0)
-                        found.append((rows[here], start - (more if side < 0 else 0), end, mix(keys).view(np.int64)))
+                        if more < least:
+                            continue
+                        at_word = starts[here] - first[here]
+                        start, end = at_word - more * (side < 0), at_word + WINDOW + more * (side > 0)
+                        window = nodes[here].view(np.int64)
+                        found.append((rows[here], start, end, mix(keys).view(np.int64), at_word, window, np.full(len(here), side)))
                 rows, *places = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows)), *map(pa.array, places)],
-                    names=["doc_id", "start", "end", "node"],
+                    names=["doc_id", "start", "end", "node", "at", "window", "side"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # Few windows are shared and open, so their lists are small beside the texts they are joined to.
     return (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(opened, "doc_id")
-        .mapInArrow(widen, f"doc_id {kind}, start long, end long, node long")
+        .mapInArrow(widen, f"doc_id {kind}, start long, end long, node long, at long, window long, side long")
+    )
+
+
+def widest_copies(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The shared places that reach beyond the shared ``windows``, as ``_shared`` gives them.
+
+    Most copies end within a few words of their outer windows. So only ``FEW`` more words are tried at
+    first, and the rest, up to the most that can lie outside the chosen windows of a copy, where
+    another document still goes on alike.
+    """
+    def reach(opened: DataFrame, least: int, most: int) -> DataFrame:
+        opened = stored(opened)
+        if (opened.agg(F.sum(F.size("windows"))).first()[0] or 0) <= BROADCAST_ROWS:
+            opened = F.broadcast(opened)
+        wider = stored(widened_windows(docs, opened, least, most))
+        return stored(_shared(wider, "node", "at", "window", "side"))
+
+    near = reach(open_windows(windows), 1, FEW)
+    going_on = near.filter(F.col("end") - F.col("start") == WINDOW + FEW).groupBy("doc_id").agg(
+        F.collect_list(
+            F.struct(
+                F.col("at").alias("start"),
+                F.col("window").alias("node"),
+                (F.col("side") < 0).alias("before"),
+                (F.col("side") > 0).alias("after"),
+            )
+        ).alias("windows")
     )
+    return near.union(reach(going_on, FEW + 1, SPACING - 1)).drop("at", "window", "side")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The table written to the shared folder, where it takes much less room than a checkpoint."""
+    path = new_work_dir(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def small(df: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row, to be sent to all tasks when it has few rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _shared(places: DataFrame, key: str) -> DataFrame:
+def _shared(places: DataFrame, key: str, *more: str) -> DataFrame:
     """The places whose key occurs in several documents, with the least document id."""
     owners = (
         places.groupBy(key)
@@ -194,7 +238,7 @@ def _shared(places: DataFrame, key: str) -> DataFrame:
         .filter("first_doc_id < _last")
         .drop("_last")
     )
-    return places.join(owners, key).select("doc_id", "first_doc_id", "start", "end", key)
+    return places.join(small(stored(owners)), key).select("doc_id", "first_doc_id", "start", "end", key, *more)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -209,11 +253,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     the rest counts as a passage of its own. Repetition inside one document, null texts and null ids are left alone.
     """
     docs = docs.filter("doc_id is not null")
-    paragraphs = checkpoint(sign_paragraphs(docs))
+    paragraphs = stored(sign_paragraphs(docs))
     sets = paragraphs.groupBy("node").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("bands").alias("bands")
     )
-    sets = checkpoint(sets.select("node", "bands", F.col("first.doc_id").alias("first_id"), "first.line"))
+    sets = stored(sets.select("node", "bands", F.col("first.doc_id").alias("first_id"), "first.line"))
 
     def texts(wanted: DataFrame) -> DataFrame:
         joined = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_id"))
@@ -222,14 +266,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     components = similar_sets(sets, texts, SHINGLE, PERCENT)
     clustered = paragraphs.drop("bands").join(components, "node", "left")
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
-    stored = new_work_dir(docs.sparkSession, "word-windows")
-    word_windows(docs).write.parquet(stored)
-    windows = checkpoint(_shared(docs.sparkSession.read.parquet(stored), "node"))
-    opened = checkpoint(open_windows(windows))
-    if (opened.agg(F.sum(F.size("windows"))).first()[0] or 0) <= BROADCAST_ROWS:
-        opened = F.broadcast(opened)
-    wider = checkpoint(widened_windows(docs, opened))
-    places = _shared(clustered, "component").union(windows).union(_shared(wider, "node"))
+    windows = stored(_shared(stored(word_windows(docs)), "node"))
+    places = _shared(clustered, "component").union(windows).union(widest_copies(docs, windows))
 
     # Overlapping and touching places with one origin are one passage.
     before = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "end")
