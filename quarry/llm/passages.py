@@ -193,9 +193,10 @@ def widened_windows(docs: DataFrame, opened: DataFrame, least: int, most: int) -
 def widest_copies(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The shared places that reach beyond the shared ``windows``, as ``_shared`` gives them.
 
-    Most copies end within a few words of their outer windows. So only ``FEW`` more words are tried at
-    first, and the rest, up to the most that can lie outside the chosen windows of a copy, where
-    another document still goes on alike.
+    Most copies end within a few words of their outer windows, so only ``FEW`` more words are tried at
+    first. Where another document still goes on alike, the most words that can lie outside the chosen
+    windows of a copy are tried next. If these have the same first document, so has all between;
+    only the other sides are widened word by word.
     """
     def reach(opened: DataFrame, least: int, most: int) -> DataFrame:
         opened = stored(opened)
@@ -204,18 +205,16 @@ def widest_copies(docs: DataFrame, windows: DataFrame) -> DataFrame:
         wider = stored(widened_windows(docs, opened, least, most))
         return stored(_shared(wider, "node", "at", "window", "side"))
 
+    def sides(places: DataFrame) -> DataFrame:
+        window = [F.col("at").alias("start"), F.col("window").alias("node")]
+        is_open = [(F.col("side") < 0).alias("before"), (F.col("side") > 0).alias("after")]
+        return places.groupBy("doc_id").agg(F.collect_list(F.struct(*window, *is_open)).alias("windows"))
+
     near = reach(open_windows(windows), 1, FEW)
-    going_on = near.filter(F.col("end") - F.col("start") == WINDOW + FEW).groupBy("doc_id").agg(
-        F.collect_list(
-            F.struct(
-                F.col("at").alias("start"),
-                F.col("window").alias("node"),
-                (F.col("side") < 0).alias("before"),
-                (F.col("side") > 0).alias("after"),
-            )
-        ).alias("windows")
-    )
-    return near.union(reach(going_on, FEW + 1, SPACING - 1)).drop("at", "window", "side")
+    going_on = near.filter(F.col("end") - F.col("start") == WINDOW + FEW)
+    far = reach(sides(going_on), SPACING - 1, SPACING - 1)
+    between = going_on.join(far, ["doc_id", "first_doc_id", "at", "window", "side"], "left_anti")
+    return near.union(far).union(reach(sides(between), FEW + 1, SPACING - 2)).drop("at", "window", "side")
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -37,6 +37,20 @@ def test_a_longer_copy_is_covered_beyond_the_first_document(spark):
     assert covered == {1: set(range(40, 100)), 2: set(range(40, 115))}
 
 
+def test_copies_that_part_at_any_word(spark):
+    """Every word that stands in an earlier document inside a long enough copy is to be removed."""
+    pick = random.Random(8)
+    passage = text_of(pick, 100)
+    rows = [(at, text_of(pick, 30) + passage[at % 7 : 60 + 3 * at] + text_of(pick, 30)) for at in range(14)]
+    docs = spark.createDataFrame([(at, " ".join(words)) for at, words in rows], "doc_id long, text string")
+    removed = {at: set() for at, _ in rows}
+    for row in repeated_passages(docs).filter("removed").collect():
+        removed[row.doc_id].update(range(row.start, row.end))
+    for at, words in rows:
+        earlier = {word for other, own in rows[:at] for word in own}
+        assert removed[at] == {place for place, word in enumerate(words) if word in earlier}
+
+
 def test_edited_paragraphs_are_found(spark):
     pick = random.Random(6)
     paragraph = text_of(pick, 90)
