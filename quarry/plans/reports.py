@@ -19,7 +19,7 @@ another; values are kept as text, numbers as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.nested import (
@@ -48,6 +48,7 @@ from quarry.session import checkpoint, new_work_dir, read_table, spread
 from quarry.sinks.tables import write_replace
 from quarry.sources.json_documents import (
     list_elements,
+    list_lone_objects,
     parse_documents,
     report_records,
     result_elements,
@@ -149,7 +150,11 @@ def drug_table(records: DataFrame) -> DataFrame:
     One distinct over the entries' leaf paths gives both the field columns and the
     ``openfda`` keys (its members appear as ``openfda.<key>`` paths).
     """
-    entries = drug_entries(records)
+    return drug_columns(drug_entries(records))
+
+
+def drug_columns(entries: DataFrame) -> DataFrame:
+    """The drug table's rows from the entries that ``drug_entries`` gives."""
     leaves = json_leaves(entries, "entry", [*KEYS, "drug_pos"], MEMBER)
     found = [r.path for r in leaves.select("path").distinct().collect()]
     paths = [p for p in found if p.split(MEMBER)[0] != "openfda"]
@@ -162,6 +167,12 @@ def drug_table(records: DataFrame) -> DataFrame:
     )
 
 
+def listed_entries(record_json: Column) -> Column:
+    """The record's JSON text with a lone drug or reaction object as a list of one."""
+    patient = F.from_json(record_json, RECORD_TEXT_SCHEMA).patient
+    return list_lone_objects(record_json, {"drug": patient.drug, "reaction": patient.reaction})
+
+
 def record_variants(records: DataFrame) -> DataFrame:
     with last_of_repeated_keys(records.sparkSession):
         return records.select(*KEYS, F.try_parse_json("record_json").alias("v"))
@@ -291,10 +302,11 @@ def records_as_structs(records: DataFrame, stage_dir: str) -> DataFrame:
     """Records as Spark structs, with the schema inferred over the whole input.
 
     Records are staged as JSON lines ``{"file_name", "record_pos", "record"}`` and read back
-    with the JSON reader; fields with conflicting types across records are read as text.
+    with the JSON reader; fields with conflicting types across records are read as text. A lone
+    drug or reaction object becomes a list of one first, so that both stay lists for all records.
     """
     head = F.regexp_replace(F.to_json(F.struct(*KEYS)), r"\}$", "")
-    line = F.concat(head, F.lit(',"record":'), F.col("record_json"), F.lit("}"))
+    line = F.concat(head, F.lit(',"record":'), listed_entries(F.col("record_json")), F.lit("}"))
     records.select(line.alias("value")).write.mode("overwrite").text(stage_dir)
     spark = records.sparkSession
     return spark.read.option("samplingRatio", 1.0).json(stage_dir).select(*KEYS, "record")

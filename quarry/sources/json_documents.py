@@ -23,6 +23,8 @@ DOCUMENT_LIST_SCHEMA = "array<struct<results: string>>"
 # Accept standard JSON only.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+
 
 def list_elements(text: Column) -> Column:
     """The elements of a JSON list as an array of their texts, whatever their kinds; a lone
@@ -40,9 +42,36 @@ def numbers_as_text(body: Column, members: Sequence[str]) -> Column:
     """JSON text in which the numbers of the named members are strings, digit for digit; the
     JSON reader would write 70.50 as 70.5. Inside a string, quotes are escaped, so the pattern
     of a member cannot match there."""
-    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
     named = "|".join(members)
-    return F.regexp_replace(body, rf'(?<!\\)"({named})"\s*+:\s*+({number})(?=\s*+[,}}])', '"$1":"$2"')
+    return F.regexp_replace(body, rf'(?<!\\)"({named})"\s*+:\s*+({NUMBER})(?=\s*+[,}}])', '"$1":"$2"')
+
+
+# A private-use character that opens the strings made from numbers.
+NUMBER_MARK = "\ue000"
+
+
+def mark_numbers(body: Column) -> Column:
+    """JSON text in which every number is a string that holds ``NUMBER_MARK`` and its digits as
+    written. Each match starts where the last one ended and passes over whole strings, so digits
+    inside strings stay; after a number that JSON does not allow, nothing is changed."""
+    before = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(body, rf"(?s)\G({before})({NUMBER})(?=\s*+[,}}\]])", f'$1"{NUMBER_MARK}$2"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Text of a string, or of a JSON value, with the numbers of ``mark_numbers`` as written."""
+    inside = F.regexp_replace(text, rf'"{NUMBER_MARK}({NUMBER})"', "$1")
+    return F.regexp_replace(inside, rf"^{NUMBER_MARK}(?={NUMBER}$)", "")
+
+
+def list_lone_objects(record: Column, members: dict[str, Column]) -> Column:
+    """The JSON text ``record`` with the named members, whose texts are given, as lists of one
+    where they are lone objects."""
+    for name, text in members.items():
+        lone = F.concat(F.lit(f'"{name}":'), text)
+        listed = F.concat(F.lit(f'"{name}":['), text, F.lit("]"))
+        record = F.when(text.startswith("{"), F.replace(record, lone, listed)).otherwise(record)
+    return record
 
 
 def parse_documents(files: DataFrame, name_col: str = "file_name", body_col: str = "body",

@@ -207,6 +207,6 @@ def read_stream_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame
 
 
 def read_stream_drugs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Drug rows of the stream so far, ``openfda`` packed with the keys seen until now."""
+    """The drug table of the stream so far, with the fields and ``openfda`` keys seen until now."""
     raw = read_stream_table(spark, out_dir, "drug_raw").withColumn("entry", F.try_parse_json("entry_json"))
-    return reports.pack_openfda(raw)
+    return reports.drug_columns(raw)

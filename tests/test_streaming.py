@@ -8,7 +8,8 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quarry.plans import market, tickets
+from quarry.plans import market, reports, tickets
+from quarry.sources.json_documents import report_records
 from quarry.streaming import loads
 
 
@@ -70,3 +71,17 @@ def test_market_streams_match_batch(spark, scratch):
     assert [r[2] for r in store] == [1, 3]
     split = loads.read_market_split(spark, f"{scratch}/split")
     assert split.count() == 5 and split.where("accepted").count() == 4
+
+
+# Made-up documents; the second brings new drug fields and openfda keys.
+R1 = [("a.json", '{"results": [{"safetyreportid": "1", "patient": {"drug": [{"name": "A", "openfda": {"x": ["1"]}}]}}]}')]
+R2 = [("b.json", '{"results": [{"safetyreportid": "2", "patient": {"drug": {"dose": 1.5, "openfda": {"y": "2"}}}}]}'), ("c.json", "{")]
+
+
+def test_report_stream_drugs_equal_the_batch_table(spark, scratch):
+    for order, files in enumerate([R1, R2]):
+        land(f"{scratch}/in", "", files, ["file_name", "body"], order)
+        loads.report_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    want = reports.drug_table(report_records(spark.createDataFrame(R1 + R2, "file_name string, body string"), reports.WRITTEN_NUMBERS))
+    got = loads.read_stream_drugs(spark, f"{scratch}/out")
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect()) and got.count() == 2
