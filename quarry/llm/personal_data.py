@@ -6,6 +6,7 @@ checksums), and words shortly before a span raise its score. Positions count cod
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ KINDS = (
         needs="@",
     ),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"(?i)\b(ip|host|server|address|login)\b", needs="."),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", r"(?i)\b(card|visa|mastercard|credit|karte|tarjeta|carte)\b"),
+    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+", r"(?i)\b(card|visa|mastercard|credit|karte|tarjeta|carte)\b"),
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -51,6 +52,41 @@ KINDS = (
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
+# Arrays are folded and texts are cut in runs of this many findings: a fold copies its result at
+# each step, so over the whole array it would take time with the square of the findings.
+RUN = 64
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_runs(values: Column) -> Column:
+    """The array cut into arrays of ``RUN`` elements, the last one possibly shorter."""
+    starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(RUN)))
+    return F.coalesce(F.transform(starts, lambda at: F.slice(values, at, RUN)), F.array())
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array of integers, ``join`` over all up to it; ``join`` must be associative."""
+
+    def over(items: Column) -> Column:
+        def step(done: Column, item: Column) -> Column:
+            before = F.get(done, F.size(done) - 1)
+            return F.concat(done, F.array(F.coalesce(join(before, item), item)))
+
+        return F.aggregate(items, F.array().cast("array<int>"), step)
+
+    def joined(runs: Column) -> Column:
+        return let(
+            over(F.transform(runs, lambda run: F.element_at(run, -1))),
+            lambda ends: F.flatten(F.transform(runs, lambda run, i: let(
+                F.get(ends, i - 1), lambda before: F.transform(run, lambda v: F.coalesce(join(before, v), v))
+            ))),
+        )
+
+    return let(let(values, lambda known: F.transform(in_runs(known), over)), joined)
 
 
 def luhn(digits: Column) -> Column:
@@ -97,26 +133,25 @@ def confirmed(kind: str, value: Column) -> Column:
 
 def _located(text: Column, kind: Kind, order: int, found: Column) -> Column:
     """Positions of ``found``: the texts between the matches tell how far apart they lie."""
-    between = F.split(text, kind.pattern, -1)
-    gaps = F.transform(between, lambda gap: F.struct(
+    gaps = F.transform(F.split(text, kind.pattern, -1), lambda gap: F.struct(
         F.char_length(gap).alias("length"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("tail")
     ))
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    nothing = "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]["length"]
-        end = start + F.char_length(pair["value"])
-        near = F.when(pair["gap"]["tail"].rlike(kind.context), 0.9).otherwise(0.6)
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
-            F.lit(kind.name).alias("kind"), pair["value"].alias("value"), near.alias("score"),
+    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(
+        gap["length"].alias("gap"), gap["tail"].alias("tail"), value.alias("value"), F.char_length(value).alias("length")
+    ))
+
+    def span(pair: Column, end: Column) -> Column:
+        return F.struct(
+            (end - pair["length"]).alias("start"), F.lit(order).alias("rank"), end.alias("end"),
+            F.lit(kind.name).alias("kind"), pair["value"].alias("value"),
+            F.when(pair["tail"].rlike(kind.context), 0.9).otherwise(0.6).alias("score"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(nothing).alias("spans"))
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.filter(spans, lambda span: confirmed(kind.name, span["value"]))
+    def spans(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda pair: pair["gap"] + pair["length"]), lambda a, b: a + b)
+        return F.zip_with(pairs, ends, span)
+
+    return F.filter(let(pairs, spans), lambda span: confirmed(kind.name, span["value"]))
 
 
 def find_personal_data(docs: DataFrame, column: str = "findings") -> DataFrame:
@@ -147,20 +182,26 @@ def find_personal_data(docs: DataFrame, column: str = "findings") -> DataFrame:
 def mask(text: Column, findings: Column) -> Column:
     """The text with every finding replaced by its kind in angle brackets; of findings that
     overlap, the one that starts first hides the others, whose remainders are removed too."""
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        label = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.concat(state["text"], kept, F.coalesce(label, F.lit(""))).alias("text"),
-        )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(
-        findings, start, step,
-        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.char_length(text))),
-    )
-    return F.when(F.size(findings) > 0, masked).otherwise(text)
+    def pieces(ends: Column) -> Column:
+        marked = F.transform(findings, lambda span, i: F.struct(
+            F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("after"), span["start"].alias("start"), span["kind"].alias("kind")
+        ))
+        masked = F.transform(let(marked, in_runs), lambda run: let(
+            F.struct(run[0]["after"].alias("at"), F.element_at(run, -1)["start"].alias("end")), lambda part: let(
+                # The stretch of text that this run of findings covers, cut out once.
+                F.substring(text, part["at"] + 1, F.greatest(part["end"] - part["at"], F.lit(0))),
+                lambda near: F.array_join(F.transform(run, lambda m: F.concat(
+                    F.substring(near, m["after"] - part["at"] + 1, F.greatest(m["start"] - m["after"], F.lit(0))),
+                    F.when(m["start"] >= m["after"], F.concat(F.lit("<"), F.upper(m["kind"]), F.lit(">"))).otherwise(""),
+                )), ""),
+            ),
+        ))
+        rest = F.substring(text, F.element_at(ends, -1) + 1, F.char_length(text))
+        return F.concat(F.array_join(masked, ""), rest)
+
+    ends = running(F.transform(findings, lambda span: span["end"]), F.greatest)
+    return F.when(F.size(findings) > 0, let(ends, pieces)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -79,3 +79,21 @@ def test_masking_changes_only_personal_data(spark, odd_documents):
     assert same.schema == odd_documents.schema
     assert sorted(map(str, same.collect())) == sorted(map(str, odd_documents.collect()))
     assert mask_personal_data(odd_documents.limit(0)).count() == 0
+
+
+def test_texts_with_many_numbers(spark):
+    # Invented numbers: short ones, card numbers and overlapping phone numbers, a megabyte in all.
+    text = "".join(f"{i} {i % 97:02d}-é 4111 1111 1111 1111; +4{i:09d} 10.0.0.{i % 300}, " for i in range(19_000))
+    docs = spark.createDataFrame([(1, text), (2, text[:5_000])], "doc_id long, text string")
+    expected = plain_search(text)
+    assert len(text) > 1_000_000 and len(expected) > 30_000
+    rows = {row.doc_id: row for row in personal_data_report(docs).collect()}
+    assert rows[1].spans == ",".join(expected)
+    for row in mask_personal_data(docs).collect():
+        whole, parts, at = (text, text[:5_000])[row.doc_id - 1], [], 0
+        for kind, start, end in (span.split(":") for span in rows[row.doc_id].spans.split(",")):
+            parts.append(whole[at : int(start)])
+            if int(start) >= at:
+                parts.append(f"<{kind.upper()}>")
+            at = max(at, int(end))
+        assert row.text == "".join([*parts, whole[at:]])
