@@ -14,7 +14,6 @@ import base64
 import binascii
 import re
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -154,10 +153,20 @@ def _opened(data: bytes) -> Iterator[tuple[str, str]]:
         yield "base64", content
 
 
+def _wrapped_blocks(text: str) -> Iterator[re.Match]:
+    """Matches of ``WRAPPED``. They start where base64 does, which is much faster to find."""
+    at = 0
+    while first := BASE64.search(text, at):
+        block = WRAPPED.match(text, first.start())
+        if block:
+            yield block
+        at = (block or first).end()
+
+
 def _wrapped(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, encoding, content) of base64 that is wrapped into lines of one length, the
     last one possibly shorter."""
-    for block in WRAPPED.finditer(text):
+    for block in _wrapped_blocks(text):
         lines = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\s=]+=*", block[0])]
         at = 0
         while at < len(lines) - 1:
@@ -231,40 +240,54 @@ def find_in_text(text: str) -> list[dict]:
     """Credentials of ``text`` and of all its layers, by start and kind.
 
     ``layer`` tells the encodings passed on the way in, outermost first; it is empty for
-    findings written out in the text. A credential seen again at the same place in a deeper
-    layer is reported once, as found first.
-    """
-    found: dict[tuple[int, int, int], dict] = {}
-    seen = {(text, 0, len(text))}
-    layers = deque([("", text, None, 0, len(text))])
-    while layers:
-        path, content, places, outer_start, outer_end = layers.popleft()
-
-        def place(start: int, end: int) -> tuple[int, int]:
-            if not path:
-                return start, end
-            if places is None:
-                return outer_start, outer_end
-            return int(places[start]), int(places[end])
+    findings written out in the text. A credential that several layers show at the same place is
+    reported once, from the outermost of them.
 
+    Each layer is searched to its core before the next one is decoded, so that only the layers
+    around the current one lie in memory. Of earlier ones a hash is kept.
+    """
+    found: dict[tuple[int, int, int], tuple[int, dict]] = {}
+    seen: dict[tuple[int, int, int, int], int] = {}
+    work = [iter([("", text, None, 0, len(text))])]
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        path, content, _, first, last = layer
+        depth, known = len(work), (hash(content), len(content), first, last)
+        if seen.get(known, depth + 1) <= depth:
+            continue
+        seen[known] = depth
         for kind, start, end in credentials(content):
-            first, last = place(start, end)
-            found.setdefault(
-                (first, kind, last),
-                {
+            first, last = _place(layer, start, end)
+            if (first, kind, last) not in found or found[first, kind, last][0] > depth:
+                found[first, kind, last] = depth, {
                     "start": first, "rank": kind, "end": last, "kind": KINDS[kind],
                     "value": content[start:end], "layer": path,
-                },
-            )
-        for encoding, inner, inside, start, end in unwrap(content):
-            whole = place(start, end)
-            if (inner, *whole) in seen:
-                continue
-            seen.add((inner, *whole))
-            if inside is not None and path:
-                inside = None if places is None else places[inside]
-            layers.append((f"{path}/{encoding}".strip("/"), inner, inside, *whole))
-    return [found[key] for key in sorted(found)]
+                }
+        work.append(_inner_layers(layer))
+    return [found[key][1] for key in sorted(found)]
+
+
+Layer = tuple[str, str, np.ndarray | None, int, int]
+
+
+def _place(layer: Layer, start: int, end: int) -> tuple[int, int]:
+    """The span of the whole text that holds the characters from ``start`` to ``end`` of a layer."""
+    path, _, places, outer_start, outer_end = layer
+    if not path:
+        return start, end
+    return (outer_start, outer_end) if places is None else (int(places[start]), int(places[end]))
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
+    """(encodings, content, places in the whole text, start, end) of each decoded part of a layer."""
+    path, content, places, _, _ = layer
+    for encoding, inner, inside, start, end in unwrap(content):
+        if inside is not None and path:
+            inside = None if places is None else places[inside]
+        yield f"{path}/{encoding}".strip("/"), inner, inside, *_place(layer, start, end)
 
 
 @F.arrow_udf(from_arrow_type(FINDINGS))
