@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quarry.llm.rows import whole_row
-from quarry.session import read_table
+from quarry.session import checkpoint, read_table
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2_000_000
@@ -84,7 +84,7 @@ def pattern_blocks(
     An item with fewer words than a window is one pattern; an item without words is none.
     """
     tables: dict[int, PatternTable] = {}
-    held = 0
+    held = blocks = 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     for item, text in rows.toLocalIterator():
         words = plain_words(text)
@@ -97,8 +97,9 @@ def pattern_blocks(
         held += len(words)
         if held >= block_words:
             yield list(tables.values())
-            tables, held = {}, 0
-    yield list(tables.values())
+            tables, held, blocks = {}, 0, blocks + 1
+    if held or not blocks:
+        yield list(tables.values())
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -112,25 +113,28 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_test_passages(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
+def find_test_passages(
+    docs: DataFrame, benchmark: DataFrame, column: str = "leaks", block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Add ``column``: the number of words, the word spans inside occurrences, the item ids.
 
     Spans are numbered from 0, both ends included, merged and in order; item ids are distinct
-    and sorted. Test items are read in blocks of bounded size, each searched in the same pass
-    over the documents, so neither the driver nor a task holds more than a block at a time.
-    Null texts have no words. Items with a null id are ignored. Other columns are kept.
+    and sorted. Test items are read in blocks of about ``block_words`` words. A benchmark of one
+    block is searched as part of the caller's query. For each further block the result so far is
+    written to a checkpoint first, so that a worker never holds two blocks, whatever their number;
+    larger blocks take more memory and fewer passes. Null texts have no words. Items with a null id
+    are ignored. Other columns are kept.
     """
     context = docs.sparkSession.sparkContext
-    found = [
-        _search(context.broadcast(tables))(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-        for tables in pattern_blocks(benchmark)
-    ]
-    if len(found) == 1:
-        return docs.withColumn(column, found[0])
-    names = [f"_leaks_{i}" for i in range(len(found))]
-    every = docs.withColumns(dict(zip(names, found, strict=True)))
-    join = _join_blocks()
-    return every.withColumn(column, join(*names)).drop(*names)
+    found, names = docs, []
+    for tables in pattern_blocks(benchmark, block_words=block_words):
+        if names:
+            found = checkpoint(found)
+        names.append(f"_leaks_{len(names)}")
+        search = _search(context.broadcast(tables))
+        found = found.withColumn(names[-1], search(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+    result = F.col(names[0]) if len(names) == 1 else _join_blocks()(*names)
+    return found.withColumn(column, result).drop(*names)
 
 
 def _search(tables) -> Column:

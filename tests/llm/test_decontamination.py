@@ -60,7 +60,7 @@ def test_short_items_repeats_and_nulls(spark):
 
 def test_blocks_of_items_give_the_same_result(spark, monkeypatch):
     whole = decontamination.pattern_blocks
-    monkeypatch.setattr(decontamination, "pattern_blocks", lambda items: whole(items, block_words=12))
+    monkeypatch.setattr(decontamination, "pattern_blocks", lambda items, **_: whole(items, block_words=12))
     compare(spark, DOCUMENTS, ITEMS)
 
 
