@@ -246,10 +246,20 @@ def run_papers_per_decade_on_layout(spark, data_dir):
     return papers_per_decade(_year_layout(read_table(spark, data_dir, "inproceedings", parse_heavy=False)))
 
 
+def layout_with_build_time(df, out_dir: str, name: str, key: str):
+    """``df`` rewritten under ``out_dir/name`` laid out by ``key``. The seconds that it took are in
+    the one-row table ``out_dir/build_time``, so that they can be set against the time queries save."""
+    started = time.monotonic()
+    table = write_layout_by_key(df, f"{out_dir}/{name}", key)
+    took = [(name, key, time.monotonic() - started)]
+    write_replace(df.sparkSession.createDataFrame(took, "table_name string, key string, seconds double"), f"{out_dir}/build_time")
+    return table
+
+
 def run_layout_by_key(spark, data_dir):
     """The papers table rewritten laid out by year."""
-    work = new_work_dir(spark, "layout_by_key")
-    return write_layout_by_key(read_table(spark, data_dir, "inproceedings", parse_heavy=False), f"{work}/inproceedings", "year")
+    papers = read_table(spark, data_dir, "inproceedings", parse_heavy=False)
+    return layout_with_build_time(papers, new_work_dir(spark, "layout_by_key"), "inproceedings", "year")
 
 
 def run_write_replace(spark, data_dir):
