@@ -85,3 +85,22 @@ def test_report_stream_drugs_equal_the_batch_table(spark, scratch):
     want = reports.drug_table(report_records(spark.createDataFrame(R1 + R2, "file_name string, body string"), reports.WRITTEN_NUMBERS))
     got = loads.read_stream_drugs(spark, f"{scratch}/out")
     assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect()) and got.count() == 2
+
+
+def test_waiting_files_share_a_micro_batch(spark, scratch):
+    """A backlog of files costs one micro-batch, and the first occurrence within it still wins."""
+    for order, (lines, sales, files) in enumerate([(M1, T1, R1), (M2, T2, R2)]):
+        land(f"{scratch}/market", "", lines, COLS, order)
+        land(f"{scratch}/tickets", "", sales, COLS, order)
+        land(f"{scratch}/reports", "", files, ["file_name", "body"], order)
+    loads.market_store_stream(spark, f"{scratch}/market", f"{scratch}/m", f"{scratch}/ck/m").awaitTermination()
+    loads.market_split_stream(spark, f"{scratch}/market", f"{scratch}/s", f"{scratch}/ck/s").awaitTermination()
+    loads.ticket_stream(spark, f"{scratch}/tickets", f"{scratch}/t", f"{scratch}/ck/t").awaitTermination()
+    loads.report_stream(spark, f"{scratch}/reports", f"{scratch}/r", f"{scratch}/ck/r").awaitTermination()
+    for query in ("m/store", "m/rejected_type", "s", "t", "r"):
+        assert [name for name in os.listdir(f"{scratch}/ck/{query}/commits") if name.isdigit()] == ["0"]
+    store = loads.read_market_store(spark, f"{scratch}/m").orderBy("record_id").collect()
+    assert [(row.record_id, str(row.feed_date)) for row in store] == [(1, "2026-03-02"), (3, "2026-03-03")]
+    sales = spark.read.parquet(f"{scratch}/t/ticket_sales").orderBy("ticket_id").collect()
+    assert [(row.ticket_id, row.num_tickets) for row in sales] == [(1, 3), (2, 1)]
+    assert loads.read_stream_table(spark, f"{scratch}/r", "patient").count() == 2
