@@ -129,6 +129,12 @@ class Encoder:
         self.most = max(map(len, longer), default=1)
         self.parts = part_pattern(longer)
 
+    def forget(self) -> None:
+        """Free what is remembered. It refers back to the encoder, so it would outlive it for long, beside
+        that of the next encoder in the same process."""
+        for remembered in (self.known, self.halves, self.pairs, self.shorter):
+            remembered.clear()
+
     def last_merge(self, piece: str) -> list[str]:
         """The two parts that make a piece last when its best-ranked neighbours are merged, the
         leftmost of equals first; none if they never come to that."""
@@ -235,22 +241,31 @@ def encode_column(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            packed = [encoder.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        try:
+            for texts in batches:
+                packed = [encoder.encode(text.as_py()) for text in texts]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        finally:
+            encoder.forget()
 
     return encode(text)
 
 
+def decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of ids. Ids become Python numbers for one text at a time, since these
+    take ten times the room."""
+    ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+    texts = [decode(ids[start:end].tolist(), vocabulary) for start, end in zip([0, *ends], ends)]
+    return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
 def decode_column(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of ``array<int>`` ids; null for null."""
     @F.arrow_udf("string")
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            ids, ends = lists.flatten().tolist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-            texts = [decode(ids[start:end], vocabulary) for start, end in zip([0, *ends], ends)]
-            yield pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+            yield decode_lists(lists, vocabulary)
 
     return decode_all(ids)
 

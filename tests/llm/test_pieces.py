@@ -3,11 +3,14 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from quarry.llm.pieces import Encoder, decode, load_vocabulary, piece_report
+from quarry.llm.pieces import Encoder, decode, decode_lists, load_vocabulary, piece_report
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -68,6 +71,20 @@ def test_decodes_any_ids(vocabulary, library):
         assert decode(ids, vocabulary) == library.decode(ids)
 
 
+def test_decoding_many_texts_needs_little_memory(vocabulary):
+    """Beside the ids and the texts, only the ids of one text may lie in memory as Python numbers."""
+    ids = pa.array(np.full(500_000, vocabulary.ids["a"], np.int32))
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, 500_001, 500, dtype=np.int32)), ids)
+    tracemalloc.start()
+    try:
+        texts = decode_lists(lists, vocabulary)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts.to_pylist() == ["a" * 500] * 1000
+    assert peak < 3_000_000
+
+
 def expected(library, text):
     ids = library.encode(text or "")
     digests = (",".join(map(str, ids)), library.decode(ids))
