@@ -38,7 +38,7 @@ MIN_PARAGRAPH = 40
 # at most 22 words apart, so those of one copy overlap and at most 21 words remain at its ends.
 WINDOW = 30
 SPACING = 22
-FEW = 3
+REST = SPACING - 1
 
 
 def sign_paragraphs(docs: DataFrame, min_words: int = MIN_PARAGRAPH) -> DataFrame:
@@ -119,11 +119,13 @@ def word_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-def open_windows(shared: DataFrame) -> DataFrame:
-    """``doc_id, windows``: the shared windows after or before which the copies may go on alike.
+def open_sides(shared: DataFrame) -> DataFrame:
+    """``doc_id, start, node, side, alike``: the shared windows before (side -1) or after (1) which the
+    copies may go on alike for some words.
 
     Where every copy of a window has the same shared window next to it, at the same distance,
-    that neighbour covers the words between them, and the side is closed.
+    that neighbour covers the words between them, and the side is closed. Copies with one ``alike``
+    have the same ``REST`` words on that side: the shared windows that cover these words are the same.
     """
     order = Window.partitionBy("doc_id").orderBy("start", "node")
 
@@ -136,18 +138,38 @@ def open_windows(shared: DataFrame) -> DataFrame:
 
     placed = shared.select("doc_id", "start", "node", neighbour(F.lag).alias("before"), neighbour(F.lead).alias("after"))
     sides = placed.groupBy("node").agg(is_open("before").alias("before"), is_open("after").alias("after"))
+
+    place, by_start = F.struct("start", "node"), Window.partitionBy("doc_id").orderBy("start")
+
+    def covering(near: Column, far: Column) -> Column:
+        distances = [near["start"] - F.col("start"), far["start"] - F.col("start")]
+        words = F.xxhash64(*distances, near["node"], far["node"])
+        return F.when(F.abs(far["start"] - near["start"]) <= WINDOW, words).otherwise(F.xxhash64("doc_id", "start"))
+
+    reach = REST - 1 + WINDOW
+    around = shared.select(
+        "doc_id",
+        "start",
+        "node",
+        F.min(place).over(by_start.rangeBetween(1 - REST, 0)).alias("near_before"),
+        F.max(place).over(by_start.rangeBetween(-reach, -REST)).alias("far_before"),
+        F.max(place).over(by_start.rangeBetween(0, REST - 1)).alias("near_after"),
+        F.min(place).over(by_start.rangeBetween(REST, reach)).alias("far_after"),
+    )
+    both = F.array(*[
+        F.when(F.col(name), F.struct(F.lit(side).alias("side"), covering(F.col(f"near_{name}"), F.col(f"far_{name}")).alias("alike")))
+        for side, name in ((-1, "before"), (1, "after"))
+    ])
     return (
-        shared.select("doc_id", "start", "node")
-        .join(small(stored(sides.filter("before or after"))), "node")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "node", "before", "after")).alias("windows"))
+        around.join(small(stored(sides.filter("before or after"))), "node")
+        .select("doc_id", "start", "node", F.explode(F.array_compact(both)).alias("open"))
+        .select("doc_id", "start", "node", "open.*")
     )
 
 
-def widened_windows(docs: DataFrame, opened: DataFrame, least: int, most: int) -> DataFrame:
-    """``doc_id, start, end, node, at, window, side`` of the windows of ``open_windows`` with
-    ``least`` to ``most`` more words before (side -1) or after (1) them; ``at`` and ``window`` are the
-    start and key of the window itself."""
+def words_beyond(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``first_id, last_id, node, side, alike, keys`` for the windows of ``wanted(doc_id, windows)``: one
+    key for each of up to ``REST`` more words on that side, of all words from the window to there."""
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -155,66 +177,113 @@ def widened_windows(docs: DataFrame, opened: DataFrame, least: int, most: int) -
                 words, lengths = hash_all_words([text.as_py() or b"" for text in part.column(1)])
                 ends, lists = np.cumsum(lengths), part.column(2)
                 rows = np.repeat(np.arange(len(lengths)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                starts, nodes, before, after = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-                last, first = ends[rows], (ends - lengths)[rows]
-                starts, nodes = starts + first, nodes.view(np.uint64)
+                starts, nodes, sides, alike, last_ids = lists.flatten().flatten()
+                places, keys = starts.to_numpy() + (ends - lengths)[rows], nodes.to_numpy().view(np.uint64)
                 # Under a repeated id, a window may belong to another text.
-                own = np.flatnonzero(starts + WINDOW <= last)
-                own = own[window_keys(words)[starts[own]] == nodes[own]]
-                found = []
-                for side, is_open in ((-1, before), (1, after)):
-                    here = own[is_open[own]]
-                    keys = mix(nodes[here] + np.uint64(side + 2))
-                    for more in range(1, most + 1):
-                        next_word = starts[here] + (WINDOW - 1 + more if side > 0 else -more)
-                        inside = (first[here] <= next_word) & (next_word < last[here])
-                        here, keys = here[inside], mix(keys[inside]) + words[next_word[inside]]
-                        if more < least:
-                            continue
-                        at_word = starts[here] - first[here]
-                        start, end = at_word - more * (side < 0), at_word + WINDOW + more * (side > 0)
-                        window = nodes[here].view(np.int64)
-                        found.append((rows[here], start, end, mix(keys).view(np.int64), at_word, window, np.full(len(here), side)))
-                rows, *places = map(np.concatenate, zip(*found, strict=True))
+                own = np.flatnonzero(places + WINDOW <= ends[rows])
+                own = own[window_keys(words)[places[own]] == keys[own]]
+                rows, places, side = rows[own], places[own], sides.to_numpy()[own]
+                more = np.arange(1, REST + 1)
+                beyond = np.where(side[:, None] > 0, places[:, None] + WINDOW - 1 + more, places[:, None] - more)
+                inside = ((ends - lengths)[rows, None] <= beyond) & (beyond < ends[rows, None])
+                beyond = np.where(inside, beyond, 0)
+                chain, key = np.empty(beyond.shape, np.uint64), mix(keys[own] + (side + 2).astype(np.uint64))
+                for step in range(REST):
+                    chain[:, step] = key = mix(key) + words[beyond[:, step]]
+                offsets = np.cumsum([0, *inside.sum(axis=1)], dtype=np.int32)
+                taken = pa.array(own)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows)), *map(pa.array, places)],
-                    names=["doc_id", "start", "end", "node", "at", "window", "side"],
+                    [
+                        part.column(0).take(pa.array(rows)),
+                        *(column.take(taken) for column in (last_ids, nodes, sides, alike)),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(mix(chain[inside]).view(np.int64))),
+                    ],
+                    names=["first_id", "last_id", "node", "side", "alike", "keys"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # Few windows are shared and open, so their lists are small beside the texts they are joined to.
     return (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(opened, "doc_id")
-        .mapInArrow(widen, f"doc_id {kind}, start long, end long, node long, at long, window long, side long")
+        .join(wanted, "doc_id")
+        .mapInArrow(widen, f"first_id {kind}, last_id {kind}, node long, side int, alike long, keys array<long>")
+    )
+
+
+def longest_shared(beyond: DataFrame) -> DataFrame:
+    """``node, side, alike, more, first_doc_id``: how many ``more`` words of ``words_beyond`` are shared with
+    each first document. Rows that begin alike are sorted next to each other; of these, only ids and the
+    number of words shared with the row before are held."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, before = [], np.zeros((1, REST + 1), np.int64)
+
+        def ends() -> pa.RecordBatch:
+            *names, first, last, size, common = map(np.concatenate, zip(*held, strict=True))
+            longer, has_longer, found = first.copy(), np.zeros(len(first), dtype=bool), []
+            for more in range(REST, 0, -1):
+                starts = np.flatnonzero(common < more)
+                lengths = np.diff(starts, append=len(first))
+                least, greatest = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+                owner, shared = np.repeat(least, lengths), np.repeat(least < greatest, lengths) & (size >= more)
+                new = np.flatnonzero(shared & ~(has_longer & (longer == owner)))
+                found.append((*(name[new] for name in names), np.full(len(new), more, np.int32), owner[new]))
+                longer[shared], has_longer = owner[shared], has_longer | shared
+            *columns, owners = map(np.concatenate, zip(*found, strict=True))
+            return pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.array(owners, id_type)], names=["node", "side", "alike", "more", "first_doc_id"]
+            )
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            *names, first, last = (batch.column(at).to_numpy(zero_copy_only=False) for at in range(5))
+            id_type, lists = batch.column(3).type, batch.column(5)
+            size = lists.value_lengths().to_numpy(zero_copy_only=False)
+            # The last column tells rows from the empty one before the first.
+            keys, inside = np.zeros((len(size), REST + 1), np.int64), np.arange(REST + 1) < size[:, None]
+            keys[inside], keys[:, REST] = lists.flatten().to_numpy(), size
+            rows = np.concatenate([before, keys])
+            both = inside[:, :REST] & (np.arange(REST) < rows[:-1, REST:])
+            common = (both & (rows[1:, :REST] == rows[:-1, :REST])).sum(axis=1)
+            before, columns = rows[-1:], (*names, first, last, size, common)
+            begins = np.flatnonzero(common == 0)
+            if len(begins):
+                held.append(tuple(column[: begins[-1]] for column in columns))
+                if sum(len(part[0]) for part in held):
+                    yield ends()
+                held, columns = [], tuple(column[begins[-1] :] for column in columns)
+            held.append(columns)
+        if held:
+            yield ends()
+
+    kind = beyond.schema["first_id"].dataType.simpleString()
+    dealt = beyond.withColumn("next", F.get("keys", F.lit(0))).repartition("next").sortWithinPartitions("next", "keys")
+    return dealt.select("node", "side", "alike", "first_id", "last_id", "keys").mapInArrow(
+        compare, f"node long, side int, alike long, more int, first_doc_id {kind}"
     )
 
 
 def widest_copies(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The shared places that reach beyond the shared ``windows``, as ``_shared`` gives them.
 
-    Most copies end within a few words of their outer windows, so only ``FEW`` more words are tried at
-    first. Where another document still goes on alike, the most words that can lie outside the chosen
-    windows of a copy are tried next. If these have the same first document, so has all between;
-    only the other sides are widened word by word.
+    Copies that go on alike for ``REST`` words are looked at once, in their first document. Sorted
+    by their further words, those that share any number of them lie together. For each first
+    document only the longest place is returned, since it holds the shorter ones.
     """
-    def reach(opened: DataFrame, least: int, most: int) -> DataFrame:
-        opened = stored(opened)
-        if (opened.agg(F.sum(F.size("windows"))).first()[0] or 0) <= BROADCAST_ROWS:
-            opened = F.broadcast(opened)
-        wider = stored(widened_windows(docs, opened, least, most))
-        return stored(_shared(wider, "node", "at", "window", "side"))
-
-    def sides(places: DataFrame) -> DataFrame:
-        window = [F.col("at").alias("start"), F.col("window").alias("node")]
-        is_open = [(F.col("side") < 0).alias("before"), (F.col("side") > 0).alias("after")]
-        return places.groupBy("doc_id").agg(F.collect_list(F.struct(*window, *is_open)).alias("windows"))
-
-    near = reach(open_windows(windows), 1, FEW)
-    going_on = near.filter(F.col("end") - F.col("start") == WINDOW + FEW)
-    far = reach(sides(going_on), SPACING - 1, SPACING - 1)
-    between = going_on.join(far, ["doc_id", "first_doc_id", "at", "window", "side"], "left_anti")
-    return near.union(far).union(reach(sides(between), FEW + 1, SPACING - 2)).drop("at", "window", "side")
+    same = ["node", "side", "alike"]
+    sides = stored(open_sides(windows))
+    kinds = sides.groupBy(same).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
+    wanted = stored(
+        kinds.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", *same, "last_id")).alias("windows"))
+    )
+    if (wanted.agg(F.sum(F.size("windows"))).first()[0] or 0) <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+
+    reached = longest_shared(words_beyond(docs, wanted).filter("size(keys) > 0"))
+    start = F.col("start") - F.when(F.col("side") < 0, F.col("more")).otherwise(0)
+    end = F.col("start") + WINDOW + F.when(F.col("side") > 0, F.col("more")).otherwise(0)
+    return sides.join(small(stored(reached)), same).select(
+        "doc_id", "first_doc_id", start.alias("start"), end.alias("end"), "node"
+    )
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -229,15 +298,15 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _shared(places: DataFrame, key: str, *more: str) -> DataFrame:
+def _shared(places: DataFrame, key: str) -> DataFrame:
     """The places whose key occurs in several documents, with the least document id."""
-    owners = (
-        places.groupBy(key)
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+    alike = Window.partitionBy(key)
+    return (
+        places.select("doc_id", "start", "end", key)
+        .withColumns({"first_doc_id": F.min("doc_id").over(alike), "_last": F.max("doc_id").over(alike)})
         .filter("first_doc_id < _last")
-        .drop("_last")
+        .select("doc_id", "first_doc_id", "start", "end", key)
     )
-    return places.join(small(stored(owners)), key).select("doc_id", "first_doc_id", "start", "end", key, *more)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -265,7 +334,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     components = similar_sets(sets, texts, SHINGLE, PERCENT)
     clustered = paragraphs.drop("bands").join(components, "node", "left")
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
-    windows = stored(_shared(stored(word_windows(docs)), "node"))
+    windows = stored(_shared(word_windows(docs), "node"))
     places = _shared(clustered, "component").union(windows).union(widest_copies(docs, windows))
 
     # Overlapping and touching places with one origin are one passage.

@@ -63,3 +63,16 @@ def test_edited_paragraphs_are_found(spark):
 def test_odd_rows(spark, odd_documents):
     assert repeated_passages(odd_documents).count() == 0  # copies under one id only
     assert repeated_passages(odd_documents.limit(0)).count() == 0
+
+
+def test_the_first_document_is_named_for_every_word_it_shares(spark):
+    """Two copies go on together for a while after the passage, as the first document does; others go on
+    differently. No word that the first document has may be put down to a later one."""
+    pick = random.Random(9)
+    passage = text_of(pick, 120)
+    shared = {0: 110, 1: 120, 2: 120, 3: 110, 4: 97, 5: 110, 6: 120, 7: 103}
+    rows = [(str(at), " ".join(text_of(pick, 25) + passage[:length] + text_of(pick, 25))) for at, length in shared.items()]
+    found = {(row.doc_id, row.first_doc_id): (row.start, row.end)
+             for row in repeated_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    for at, length in shared.items():
+        assert found[str(at), "0"] == (25, 25 + min(length, shared[0]))
